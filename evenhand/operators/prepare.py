@@ -21,6 +21,7 @@ the label.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -36,6 +37,11 @@ from . import impute as imp
 from . import profile as prof
 
 
+def feature_name(column: str, level: str) -> str:
+    """Indicator column name for a level; characters other than letters, digits and '_' become '_'."""
+    return re.sub(r"[^0-9A-Za-z_]", "_", f"{column}_{level}")
+
+
 @dataclass
 class PrepSpec:
     key: str
@@ -65,7 +71,7 @@ class PreparedModel:
         names = [c for c in self.spec.continuous if c not in self.dropped]
         names += [c for c in self.spec.ordinal if c not in self.dropped]
         for c, lv in self.levels.items():
-            names += [f"{c}_{v}" for v in lv]
+            names += [feature_name(c, v) for v in lv]
         return sorted(names, reverse=True)
 
     def transform(self, df: DataFrame, use_label: bool = False) -> DataFrame:
@@ -73,13 +79,17 @@ class PreparedModel:
         spec = self.spec
         base = _parsed(df, spec)
         targets = [c for c in _targets(spec) if c not in self.dropped]
+        fill_targets = [c for c in targets if c not in (self.group, spec.label)]
         fills = self.fills_by_label if use_label else self.fills_by_group
         keys = [self.group, spec.label] if use_label else [self.group]
         renamed = fills.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                               *[F.col(c).alias(f"_f_{c}") for c in targets])
+                               *[F.col(c).alias(f"_f_{c}") for c in fill_targets])
         on = reduce(lambda a, b: a & b, [base[k] == renamed[f"_k_{k}"] for k in keys])
         joined = base.join(renamed, on, "left")
-        filled = {c: F.coalesce(F.col(c), F.col(f"_f_{c}"), F.lit(self.global_fills.get(c))) for c in targets}
+        types = dict(base.dtypes)
+        filled = {c: F.coalesce(F.col(c), F.col(f"_f_{c}").cast(types[c]), F.lit(self.global_fills.get(c)).cast(types[c]))
+                  for c in fill_targets}
+        filled.update({c: F.col(c) for c in targets if c not in fill_targets})
         cols: list[Column] = []
         for c in spec.continuous:
             if c in targets:
@@ -92,7 +102,7 @@ class PreparedModel:
         for c, lv in self.levels.items():
             v = filled[c]
             for level in lv:
-                cols.append(F.coalesce((v == F.lit(level)).cast("double"), F.lit(0.0)).alias(f"{c}_{level}"))
+                cols.append(F.coalesce((v == F.lit(level)).cast("double"), F.lit(0.0)).alias(feature_name(c, level)))
         groups = [F.col(s).cast("string").alias(f"group_{s}") for s in spec.sensitive]
         out = joined.select(spec.key, F.col(spec.label).cast("int").alias("label"), *groups, *cols)
         out = out.select(spec.key, "label", *[f"group_{s}" for s in spec.sensitive], *self.feature_names)
@@ -134,20 +144,27 @@ class Preparer:
         dropped = [r["column_name"] for r in sparse.where("dropped").collect()]
         base = _parsed(train, spec).where(F.col(self.group).isNotNull())
         targets = [c for c in _targets(spec) if c not in dropped]
-        means = [c for c in spec.continuous if c in targets]
-        modes = [c for c in targets if c not in means]
+        means = [c for c in spec.continuous if c in targets and c not in (self.group, spec.label)]
+        modes = [c for c in targets if c not in means and c not in (self.group, spec.label)]
 
         def fills(by: list[str]) -> DataFrame:
             out = base.groupBy(*by).agg(*[F.avg(c).alias(c) for c in means]) if means else \
                 base.select(*by).distinct()
-            for c in modes:
-                out = out.join(imp.group_mode(base, by, c, c), by, "left")
+            if modes:
+                # All modes from one pass: values turned long, counted once, the
+                # winner per (group, column) picked, then turned wide again.
+                long = base.select(*by, *[F.col(c).cast("string").alias(c) for c in modes]).unpivot(
+                    list(by), modes, "_column", "_value")
+                best = imp.group_mode(long, [*by, "_column"], "_value", "_mode")
+                wide = best.groupBy(*by).agg(*[F.max(F.when(F.col("_column") == c, F.col("_mode"))).alias(c)
+                                               for c in modes])
+                out = out.join(wide, by, "left")
             return out
 
         by_label = fills([self.group, spec.label]).cache()
         by_group = fills([self.group]).cache()
-        global_fills = {c: imp.global_statistic(base, c, "mean" if c in means else "mode") for c in targets}
-        filled = base.select(*[F.coalesce(F.col(c), F.lit(global_fills[c])).alias(c) for c in targets])
+        global_fills = {c: imp.global_statistic(base, c, "mean" if c in means else "mode") for c in means + modes}
+        filled = base.select(*[F.coalesce(F.col(c), F.lit(global_fills.get(c))).alias(c) for c in targets])
         nominal = [c for c in spec.nominal if c in targets]
         levels = enc.collect_levels(enc.level_table(filled, nominal)) if nominal else {}
         levels = {c: levels.get(c, []) for c in nominal}

@@ -21,6 +21,7 @@ def build_session(master: str | None = None, app_name: str = "evenhand",
         builder = builder.master(master)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.driver.memory": "8g",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
