@@ -89,7 +89,8 @@ class PreparedModel:
         types = dict(base.dtypes)
         filled = {c: F.coalesce(F.col(c), F.col(f"_f_{c}").cast(types[c]), F.lit(self.global_fills.get(c)).cast(types[c]))
                   for c in fill_targets}
-        filled.update({c: F.col(c) for c in targets if c not in fill_targets})
+        filled.update({c: F.coalesce(F.col(c), F.lit(self.global_fills.get(c)).cast(types[c]))
+                       for c in targets if c not in fill_targets})
         cols: list[Column] = []
         for c in spec.continuous:
             if c in targets:
@@ -164,6 +165,9 @@ class Preparer:
         by_label = fills([self.group, spec.label]).cache()
         by_group = fills([self.group]).cache()
         global_fills = {c: imp.global_statistic(base, c, "mean" if c in means else "mode") for c in means + modes}
+        for c in targets:
+            if c not in global_fills and c != spec.label:
+                global_fills[c] = imp.global_statistic(base, c, "mean" if c in spec.continuous else "mode")
         filled = base.select(*[F.coalesce(F.col(c), F.lit(global_fills.get(c))).alias(c) for c in targets])
         nominal = [c for c in spec.nominal if c in targets]
         levels = enc.collect_levels(enc.level_table(filled, nominal)) if nominal else {}

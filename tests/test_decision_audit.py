@@ -44,3 +44,23 @@ def test_gap_invariants(spark):
     assert gaps
     for g in gaps:
         assert 0 <= g["aod"] <= g["eod"] <= min(1.0, 2 * g["aod"]) + 1e-12
+
+
+def test_approx_contamination_cut_rank_error(spark):
+    import duckdb
+    base = data_dir("sf0.01")
+    got = {r["model_id"]: r for r in da.approx_contamination_cut(spark, base).collect()}
+    con = duckdb.connect()
+    rows = con.sql(f"""
+        WITH d AS (SELECT DISTINCT decision_id, model_id, score FROM read_parquet('{base}/decisions.parquet')
+                   WHERE score IS NOT NULL)
+        SELECT model_id, count(*) AS n, list(score ORDER BY score) AS s FROM d GROUP BY model_id""").fetchall()
+    assert len(got) == len(rows)
+    for model, n, scores in rows:
+        r = got[model]
+        assert r["n"] == n
+        target = (n - 1) * 0.65
+        below = sum(1 for v in scores if v < r["cut"])
+        at_or_below = sum(1 for v in scores if v <= r["cut"])
+        assert below - 0.001 * n <= target + 1 and at_or_below + 0.001 * n >= target
+        assert r["flagged"] == sum(1 for v in scores if v > r["cut"])
