@@ -33,7 +33,8 @@ def clean_bank_contacts(contacts: DataFrame) -> DataFrame:
     out = labelled.withColumn(
         "label", F.when(F.col("y") == "yes", F.lit(1)).otherwise(F.lit(0)).cast("int"))
     cols = [c for c in contacts.columns if c != "y"] + ["label"]
-    return out.select(*cols).dropDuplicates(["contact_id"])
+    # Copies are identical, and stay so after normalising: a hash-aggregated distinct.
+    return out.select(*cols).distinct()
 
 
 def write_clean_bank_contacts(spark: SparkSession, contacts: DataFrame, path: str) -> dict:
@@ -52,5 +53,5 @@ def write_clean_bank_contacts(spark: SparkSession, contacts: DataFrame, path: st
 
 def contact_age_bins(contacts: DataFrame) -> DataFrame:
     """Contact age binned with the marketing split points, per distinct contact."""
-    return contacts.select("contact_id", "age").dropDuplicates(["contact_id"]).select(
+    return contacts.select("contact_id", "age").distinct().select(
         "contact_id", "age", bin_by_splits("age", BANK_AGE_SPLITS).alias("age_bin"))

@@ -19,8 +19,13 @@ def utc_month(ts: Column | str) -> Column:
 
 
 def distinct_decisions(decisions: DataFrame) -> DataFrame:
-    """One row per decision_id; re-delivered rows are exact copies."""
-    return decisions.dropDuplicates(["decision_id"])
+    """One row per decision_id; re-delivered rows are exact copies.
+
+    Because copies are identical, a plain ``distinct`` over the selected
+    columns is used: it is a hash aggregate with map-side de-duplication,
+    where keeping one row per key would need a sort-based ``first``.
+    """
+    return decisions.distinct()
 
 
 def decision_age_bins(decisions: DataFrame) -> DataFrame:
