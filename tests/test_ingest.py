@@ -24,6 +24,7 @@ def test_credit_batch_parse_matches_sql(spark, folder):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up batch lines for the test, most of them deliberately broken.
     good = "A12 24 A32 A42 4733 A64 A74 1 A93 A101 2 A121 29 A143 A151 1 A173 1 A191 A201 2"
     lines = [
         (1, "b", 1, good),
