@@ -101,8 +101,7 @@ def outlier_filtered_classifier(spark: SparkSession, base: str, candidate_id: in
     key = "app_id"
     train, test, group_col = search_inputs(spark, base, "credit", "status_sex")
     _, privileged = initial_model(train, key, group_col)
-    cand = [c for c in load_candidates(spark, base, "default") + load_candidates(spark, base, "default_priv")
-            + load_candidates(spark, base, "wide") if c["candidate_id"] == candidate_id]
+    cand = [c for i, c in _all_candidates(spark, base).items() if i == candidate_id]
     weights, removed = mit.fit_filtered(train, key, group_col, cand, privileged)
     scores = report_metrics(_predictions(test, weights, key, group_col), ["model"]).groupBy("model").pivot(
         "metric", list(METRICS)).agg(F.first("value"))
@@ -113,51 +112,62 @@ def outlier_filtered_classifier(spark: SparkSession, base: str, candidate_id: in
                          F.lit(train.count()).cast("long").alias("train_rows"), *METRICS)
 
 
-def _latest_run(spark: SparkSession, base: str, dataset: str):
+def _latest_run(spark: SparkSession, base: str):
+    """The most recent logged search run (largest run_id), its rows and its dataset."""
     loaded = load_search_scores(read_table(spark, base, "search_scores"))
-    runs = loaded.where(F.col("dataset") == dataset).agg(F.max("run_id")).first()[0]
-    return loaded.where(F.col("run_id") == runs), runs
+    row = loaded.groupBy("run_id").agg(F.mode("dataset", True).alias("dataset")).orderBy(
+        F.col("run_id").desc()).first()
+    if row is None:
+        return loaded.limit(0), None, "credit"
+    dataset = row["dataset"] if row["dataset"] in md.DATASETS else "credit"
+    return loaded.where(F.col("run_id") == row["run_id"]), row["run_id"], dataset
+
+
+def _all_candidates(spark: SparkSession, base: str) -> dict:
+    return {c["candidate_id"]: c for g in ("default", "default_priv", "wide") for c in load_candidates(spark, base, g)}
 
 
 def refit_best_candidate(spark: SparkSession, base: str, target: str = "aod") -> DataFrame:
-    """Refit the best cross-validated candidate of the latest credit search and predict the test rows."""
-    key = "app_id"
-    loaded, run = _latest_run(spark, base, "credit")
+    """Refit the best cross-validated candidate of the latest search run on its dataset; predict test rows."""
+    loaded, run, dataset = _latest_run(spark, base)
+    info = md.DATASETS[dataset]
+    key = info["spec"].key
     best = srch.best_candidates(srch.cv_summary(loaded.where(F.col("stage") == "cv"))).where(
         F.col("target") == target).first()
-    cand_id = best["candidate_id"] if best else 0
-    train, test, group_col = search_inputs(spark, base, "credit", "status_sex")
+    by_id = _all_candidates(spark, base)
+    cand_id = best["candidate_id"] if best and best["candidate_id"] in by_id else min(by_id)
+    train, test, group_col = search_inputs(spark, base, dataset, info["group"])
     _, privileged = initial_model(train, key, group_col)
-    cands = [c for g in ("default", "default_priv", "wide") for c in load_candidates(spark, base, g)
-             if c["candidate_id"] == cand_id]
-    weights, _ = mit.fit_filtered(train, key, group_col, cands, privileged)
+    weights, _ = mit.fit_filtered(train, key, group_col, [by_id[cand_id]], privileged)
     preds = _predictions(test, weights, key, group_col)
-    return preds.select(F.lit(run).cast("long").alias("run_id"), F.lit(cand_id).cast("long").alias("candidate_id"),
-                        key, "label", "prediction", "score")
+    return preds.select(F.lit(run).cast("long").alias("run_id"), F.lit(dataset).alias("dataset"),
+                        F.lit(cand_id).cast("long").alias("candidate_id"),
+                        F.col(key).cast("long").alias("row_id"), "label", "prediction", "score")
 
 
 def evaluate_top_candidates(spark: SparkSession, base: str, aod_max: float = 0.2, eod_max: float = 0.3,
                             f1_min: float = 0.6, n: int = 50) -> DataFrame:
-    """Refit the kept candidates of the latest credit search; EOD, AOD, macro F1 and gaps on test rows."""
-    key = "app_id"
-    loaded, run = _latest_run(spark, base, "credit")
+    """Refit the kept candidates of the latest search run on its dataset; EOD, AOD, macro F1 and gaps on test."""
+    loaded, run, dataset = _latest_run(spark, base)
+    info = md.DATASETS[dataset]
+    key = info["spec"].key
     top = srch.top_candidates(srch.cv_summary(loaded.where(F.col("stage") == "cv")), aod_max=aod_max,
                               eod_max=eod_max, f1_min=f1_min, n=n)
     ids = [r["candidate_id"] for r in top.orderBy("position").collect()]
-    by_id = {c["candidate_id"]: c for g in ("default", "default_priv", "wide") for c in load_candidates(spark, base, g)}
+    by_id = _all_candidates(spark, base)
     cands = [by_id[i] for i in ids if i in by_id]
     if not cands:
-        return spark.createDataFrame([], "run_id long, candidate_id long, eod double, aod double, f1_macro double, "
-                                         "tpr_diff double, fpr_diff double")
-    train, test, group_col = search_inputs(spark, base, "credit", "status_sex")
+        return spark.createDataFrame([], "run_id long, dataset string, candidate_id long, eod double, aod double, "
+                                         "f1_macro double, tpr_diff double, fpr_diff double")
+    train, test, group_col = search_inputs(spark, base, dataset, info["group"])
     _, privileged = initial_model(train, key, group_col)
     weights, _ = mit.fit_filtered(train, key, group_col, cands, privileged)
     scores = mit.candidate_scores(_predictions(test, weights, key, group_col), ["model"])
     wide = scores.groupBy("model").pivot("metric", ["eod", "aod", "f1_macro", "tpr_diff", "fpr_diff"]).agg(
         F.first("value"))
     id_of = F.element_at(F.array(*[F.lit(int(c["candidate_id"])) for c in cands]), F.col("model") + 1)
-    return wide.select(F.lit(run).cast("long").alias("run_id"), id_of.cast("long").alias("candidate_id"),
-                       "eod", "aod", "f1_macro", "tpr_diff", "fpr_diff")
+    return wide.select(F.lit(run).cast("long").alias("run_id"), F.lit(dataset).alias("dataset"),
+                       id_of.cast("long").alias("candidate_id"), "eod", "aod", "f1_macro", "tpr_diff", "fpr_diff")
 
 
 def _attribute_gaps(spark: SparkSession, base: str, dataset: str) -> DataFrame:
