@@ -8,7 +8,7 @@ under their own names; the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import fairness as fair
@@ -22,8 +22,9 @@ from ..sources.tables import read_table
 AUDIT_ATTRIBUTES = ("status_sex", "age_bin", "foreign_worker")
 
 
-def _audit(spark: SparkSession, base: str) -> DataFrame:
-    return _audit_rows(read_table(spark, base, "decisions"))
+def _audit(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Audit rows with just the named columns, de-duplicated on those alone."""
+    return _audit_rows(read_table(spark, base, "decisions"), columns=columns)
 
 
 def decision_audit_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -39,42 +40,42 @@ def decision_age_bins(spark: SparkSession, base: str) -> DataFrame:
 
 def selection_rates(spark: SparkSession, base: str) -> DataFrame:
     """Approval rate of each group of each audited attribute."""
-    return fair.selection_rates(_audit(spark, base), AUDIT_ATTRIBUTES)
+    return fair.selection_rates(_audit(spark, base, "prediction", *AUDIT_ATTRIBUTES), AUDIT_ATTRIBUTES)
 
 
 def privileged_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups approved more often than the unweighted mean of their attribute's group rates."""
-    return fair.privileged_groups(fair.selection_rates(_audit(spark, base), AUDIT_ATTRIBUTES))
+    return fair.privileged_groups(fair.selection_rates(_audit(spark, base, "prediction", *AUDIT_ATTRIBUTES), AUDIT_ATTRIBUTES))
 
 
 def removal_side(spark: SparkSession, base: str) -> DataFrame:
     """Rows on each side of each attribute and the side a mitigation search would try."""
-    rates = fair.selection_rates(_audit(spark, base), AUDIT_ATTRIBUTES)
+    rates = fair.selection_rates(_audit(spark, base, "prediction", *AUDIT_ATTRIBUTES), AUDIT_ATTRIBUTES)
     return fair.removal_side(fair.privileged_groups(rates), rates)
 
 
 def group_rates(spark: SparkSession, base: str) -> DataFrame:
     """True- and false-positive rates with their supports per attribute group."""
-    rates = fair.group_rates(_audit(spark, base), AUDIT_ATTRIBUTES)
+    rates = fair.group_rates(_audit(spark, base, "label", "prediction", *AUDIT_ATTRIBUTES), AUDIT_ATTRIBUTES)
     return rates.drop("rows")
 
 
 def fairness_audit(spark: SparkSession, base: str) -> DataFrame:
     """TPR/FPR gaps, AOD and EOD per audited attribute; undefined rates count as 0."""
-    gaps = fair.fairness_gaps(fair.group_rates(_audit(spark, base), AUDIT_ATTRIBUTES))
+    gaps = fair.fairness_gaps(fair.group_rates(_audit(spark, base, "label", "prediction", *AUDIT_ATTRIBUTES), AUDIT_ATTRIBUTES))
     return gaps.select("attribute", "groups", "tpr_gap", "fpr_gap", "aod", "eod")
 
 
 def fairness_audit_skip_undefined(spark: SparkSession, base: str) -> DataFrame:
     """The audit with groups lacking positives (negatives) left out of the TPR (FPR) gap."""
-    gaps = fair.fairness_gaps(fair.group_rates(_audit(spark, base), AUDIT_ATTRIBUTES),
+    gaps = fair.fairness_gaps(fair.group_rates(_audit(spark, base, "label", "prediction", *AUDIT_ATTRIBUTES), AUDIT_ATTRIBUTES),
                               undefined_rate="skip")
     return gaps.select("attribute", "tpr_gap", "fpr_gap", "aod", "eod")
 
 
 def most_unequal_attribute(spark: SparkSession, base: str) -> DataFrame:
     """The attribute with the largest AOD, its gaps and its favoured groups."""
-    audit = _audit(spark, base)
+    audit = _audit(spark, base, "label", "prediction", *AUDIT_ATTRIBUTES)
     gaps = fair.fairness_gaps(fair.group_rates(audit, AUDIT_ATTRIBUTES))
     priv = fair.privileged_groups(fair.selection_rates(audit, AUDIT_ATTRIBUTES))
     return fair.most_unequal(gaps, priv, "aod")
@@ -82,7 +83,8 @@ def most_unequal_attribute(spark: SparkSession, base: str) -> DataFrame:
 
 def fairness_by_model(spark: SparkSession, base: str) -> DataFrame:
     """Fairness gaps per decision model and attribute."""
-    gaps = fair.fairness_gaps(fair.group_rates(_audit(spark, base), AUDIT_ATTRIBUTES, by=["model_id"]),
+    gaps = fair.fairness_gaps(fair.group_rates(_audit(spark, base, "model_id", "label", "prediction", *AUDIT_ATTRIBUTES),
+                                              AUDIT_ATTRIBUTES, by=["model_id"]),
                               by=["model_id"])
     return gaps.select("model_id", "attribute", "rows", "tpr_gap", "fpr_gap", "aod", "eod")
 
@@ -90,21 +92,77 @@ def fairness_by_model(spark: SparkSession, base: str) -> DataFrame:
 def fairness_by_model_month(spark: SparkSession, base: str) -> DataFrame:
     """Monthly status/sex AOD and EOD of each model."""
     by = ["model_id", "month"]
-    gaps = fair.fairness_gaps(fair.group_rates(_audit(spark, base), ["status_sex"], by=by), by=by)
+    audit = _audit(spark, base, *by, "label", "prediction", "status_sex")
+    gaps = fair.fairness_gaps(fair.group_rates(audit, ["status_sex"], by=by), by=by)
     return gaps.select("model_id", "month", "rows", "aod", "eod")
 
 
 def partner_fairness(spark: SparkSession, base: str) -> DataFrame:
     """Status/sex gaps of the decisions on each partner's applications, with partner details."""
     by = ["partner_id"]
-    gaps = fair.fairness_gaps(fair.group_rates(_audit(spark, base), ["status_sex"], by=by), by=by)
+    audit = _audit(spark, base, *by, "label", "prediction", "status_sex")
+    gaps = fair.fairness_gaps(fair.group_rates(audit, ["status_sex"], by=by), by=by)
     partners = read_table(spark, base, "partners", ["partner_id", "partner_name", "region"])
     return gaps.join(partners, "partner_id", "left").select(
         "partner_id", "partner_name", "region", "rows", "groups", "aod", "eod")
 
 
+def partner_selection_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Approval rate of each status/sex group per partner, against the same group over all partners.
+
+    One row per partner and group: n and approvals, the partner's
+    selection_rate, the group's rate over all partners (pooled approvals over
+    pooled rows), the difference between the two, the partner's share of the
+    group's rows and its rate gap (largest minus smallest group rate on that
+    partner). A partner whose rows are a large share of a group and whose rate
+    differs from the group's pooled rate is one that drives the overall gap.
+
+    The partial aggregation runs before the shuffle, so a partner holding a
+    large share of the decisions costs one combined row per task; the pooled
+    figures are windows over the small per-(partner, group) table.
+    """
+    audit = _audit(spark, base, "partner_id", "prediction", "status_sex").where(F.col("status_sex").isNotNull())
+    per = audit.groupBy("partner_id", "status_sex").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("prediction") == 1).alias("approvals"))
+    by_group = Window.partitionBy("status_sex")
+    by_partner = Window.partitionBy("partner_id")
+    rate = F.col("approvals") / F.col("n")
+    pooled = F.sum("approvals").over(by_group) / F.sum("n").over(by_group)
+    rated = per.select(
+        "partner_id", "status_sex", "n", "approvals", rate.alias("selection_rate"),
+        pooled.alias("all_partners_rate"),
+        (F.col("n") / F.sum("n").over(by_group)).alias("group_share"))
+    rated = rated.withColumn("rate_diff", F.col("selection_rate") - F.col("all_partners_rate")).withColumn(
+        "partner_rate_gap",
+        F.max("selection_rate").over(by_partner) - F.min("selection_rate").over(by_partner))
+    partners = read_table(spark, base, "partners", ["partner_id", "partner_name"])
+    return rated.join(partners, "partner_id", "left").select(
+        "partner_id", "partner_name", "status_sex", "n", "approvals", "selection_rate",
+        "all_partners_rate", "rate_diff", "group_share", "partner_rate_gap")
+
+
+def decision_rate_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly approval rate of each audited group per model, with the change from its previous month.
+
+    One row per model, attribute, group and calendar month with rows: n, the
+    selection_rate, the previous month in which the same model and group had
+    rows, that month's rate and the change. The first month of a group has
+    no previous month. All three attributes are measured in one scan; the lag
+    runs over the small monthly table.
+    """
+    audit = _audit(spark, base, "model_id", "month", "prediction", *AUDIT_ATTRIBUTES)
+    rates = fair.selection_rates(audit, AUDIT_ATTRIBUTES, by=["model_id", "month"])
+    w = Window.partitionBy("model_id", "attribute", "group_value").orderBy("month")
+    return rates.select(
+        "model_id", "attribute", "group_value", "month", "n", "selection_rate",
+        F.lag("month").over(w).alias("previous_month"),
+        F.lag("selection_rate").over(w).alias("previous_rate"),
+    ).withColumn("rate_change", F.col("selection_rate") - F.col("previous_rate"))
+
+
 def _counts_by_model(spark: SparkSession, base: str) -> DataFrame:
-    return met.confusion_counts(_audit(spark, base), ["model_id"])
+    return met.confusion_counts(_audit(spark, base, "model_id", "label", "prediction"), ["model_id"])
 
 
 def confusion_by_model(spark: SparkSession, base: str) -> DataFrame:
@@ -130,7 +188,7 @@ def hard_auc(spark: SparkSession, base: str) -> DataFrame:
 
 def macro_f1_by_model_month(spark: SparkSession, base: str) -> DataFrame:
     """Macro F1 and decision count per model and month."""
-    audit = _audit(spark, base)
+    audit = _audit(spark, base, "model_id", "month", "label", "prediction")
     counts = audit.groupBy("model_id", "month").agg(
         F.count_if((F.col("label") == 0) & (F.col("prediction") == 0)).alias("tn"),
         F.count_if((F.col("label") == 0) & (F.col("prediction") == 1)).alias("fp"),
@@ -143,13 +201,13 @@ def macro_f1_by_model_month(spark: SparkSession, base: str) -> DataFrame:
 
 def roc_points(spark: SparkSession, base: str) -> DataFrame:
     """One ROC point per model and distinct score threshold."""
-    roc = met.roc_points(_audit(spark, base), ["model_id"])
+    roc = met.roc_points(_audit(spark, base, "model_id", "label", "score"), ["model_id"])
     return roc.select("model_id", "threshold", "tpr", "fpr")
 
 
 def score_auc(spark: SparkSession, base: str) -> DataFrame:
     """Area under each model's ROC curve, with the label supports."""
-    return met.score_auc(met.roc_points(_audit(spark, base), ["model_id"]), ["model_id"])
+    return met.score_auc(met.roc_points(_audit(spark, base, "model_id", "label", "score"), ["model_id"]), ["model_id"])
 
 
 def score_histogram(spark: SparkSession, base: str) -> DataFrame:
@@ -453,3 +511,33 @@ SELECT m.model_id, b.bin, b.bin::DOUBLE / 10 AS lower, (b.bin + 1)::DOUBLE / 10
        (SELECT count(*) FROM binned x WHERE x.model_id = m.model_id AND x.bin = b.bin)::BIGINT AS rows
 FROM models m, bins b
 """
+
+PARTNER_SELECTION_RATES_SQL = AUDIT_ROWS_CTE + """
+, per AS (
+  SELECT partner_id, status_sex, count(*)::BIGINT AS n,
+         count(*) FILTER (WHERE prediction = 1)::BIGINT AS approvals
+  FROM audit WHERE status_sex IS NOT NULL GROUP BY partner_id, status_sex),
+r AS (
+  SELECT *, approvals::DOUBLE / n AS selection_rate,
+         sum(approvals) OVER (PARTITION BY status_sex)::DOUBLE / sum(n) OVER (PARTITION BY status_sex)
+           AS all_partners_rate,
+         n::DOUBLE / sum(n) OVER (PARTITION BY status_sex) AS group_share
+  FROM per)
+SELECT r.partner_id, p.partner_name, status_sex, n, approvals, selection_rate, all_partners_rate,
+       selection_rate - all_partners_rate AS rate_diff, group_share,
+       max(selection_rate) OVER (PARTITION BY r.partner_id) - min(selection_rate) OVER (PARTITION BY r.partner_id)
+         AS partner_rate_gap
+FROM r LEFT JOIN partners p ON p.partner_id = r.partner_id
+"""
+
+DECISION_RATE_DRIFT_SQL = AUDIT_ROWS_CTE + """
+, m AS (
+  SELECT model_id, attribute, group_value, month, count(*)::BIGINT AS n,
+         avg((prediction = 1)::DOUBLE) AS selection_rate
+  FROM long GROUP BY model_id, attribute, group_value, month)
+SELECT model_id, attribute, group_value, month, n, selection_rate,
+       lag(month) OVER w AS previous_month, lag(selection_rate) OVER w AS previous_rate,
+       selection_rate - lag(selection_rate) OVER w AS rate_change
+FROM m
+WINDOW w AS (PARTITION BY model_id, attribute, group_value ORDER BY month)
+"""

@@ -39,21 +39,30 @@ def build_session(master: str | None = None, app_name: str = "evenhand",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent the session's warehouse folder is used, which is
-    shared storage on a cluster, and the choice is written back to the session
-    so that ``DataFrame.checkpoint`` works too.
+    When the setting is absent, the folder already given to the context is
+    used; failing that, the session's warehouse folder, which is shared
+    storage on a cluster. The setting cannot change on a running session, so
+    the choice is handed to the context, which makes ``DataFrame.checkpoint``
+    work too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` as the checkpoint folder only when the session names none."""
+    sc = spark.sparkContext
+    if not spark.conf.get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
+
+
 def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     """A fresh folder below the shared work folder for one run of a job."""
     pieces = [checkpoint_root(spark), "evenhand", *parts]

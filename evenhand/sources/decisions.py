@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,33 +36,53 @@ def decision_age_bins(decisions: DataFrame) -> DataFrame:
         "decision_id", "age", bin_by_splits("age", CREDIT_AGE_SPLITS).alias("age_bin"))
 
 
-def decision_audit_rows(decisions: DataFrame, applications: DataFrame | None = None) -> DataFrame:
+# Stored columns each audit-row column is computed from.
+AUDIT_SOURCES = {
+    "decision_id": "decision_id", "app_id": "app_id", "partner_id": "partner_id",
+    "model_id": "model_id", "month": "decided_at", "label": "outcome", "prediction": "decision",
+    "score": "score", "status_sex": "status_sex", "age_bin": "age", "foreign_worker": "foreign_worker",
+}
+
+
+def decision_audit_rows(decisions: DataFrame, applications: DataFrame | None = None,
+                        columns: Sequence[str] | None = None) -> DataFrame:
     """Labelled decision rows: outcome as label, decision as prediction.
 
     Groups are normalised codes and the binned age. When ``applications`` is
     given, ``has_application`` tells whether any application row has the
     decision's app_id (an equi-join on app_id against the distinct ids; AQE
     splits the partitions of hot applications).
+
+    ``columns`` names the audit columns a caller needs. Copies are whole-row
+    equal, so de-duplicating on decision_id and just the stored columns those
+    need gives the same rows, and the de-duplication shuffle carries only
+    them instead of every stored column.
     """
-    base = distinct_decisions(
-        decisions.select("decision_id", "app_id", "partner_id", "model_id", "decided_at",
-                         "score", "decision", "outcome", "status_sex", "age", "foreign_worker")
-    ).where(F.col("outcome").isNotNull())
-    rows = base.select(
-        "decision_id", "app_id", "partner_id", "model_id",
-        utc_month("decided_at").alias("month"),
-        F.col("outcome").cast("int").alias("label"),
-        F.col("decision").cast("int").alias("prediction"),
-        "score",
-        norm_code("status_sex").alias("status_sex"),
-        bin_by_splits("age", CREDIT_AGE_SPLITS).alias("age_bin"),
-        norm_code("foreign_worker").alias("foreign_worker"),
-    )
+    wanted = list(AUDIT_SOURCES) if columns is None else list(columns)
+    unknown = [c for c in wanted if c not in AUDIT_SOURCES]
+    if unknown:
+        raise ValueError(f"unknown audit columns: {unknown}")
+    stored = ["decision_id", "outcome", *[AUDIT_SOURCES[c] for c in wanted]]
+    base = distinct_decisions(decisions.select(*dict.fromkeys(stored))).where(F.col("outcome").isNotNull())
+    exprs = {
+        "decision_id": F.col("decision_id"),
+        "app_id": F.col("app_id"),
+        "partner_id": F.col("partner_id"),
+        "model_id": F.col("model_id"),
+        "month": utc_month("decided_at"),
+        "label": F.col("outcome").cast("int"),
+        "prediction": F.col("decision").cast("int"),
+        "score": F.col("score"),
+        "status_sex": norm_code("status_sex"),
+        "age_bin": bin_by_splits("age", CREDIT_AGE_SPLITS),
+        "foreign_worker": norm_code("foreign_worker"),
+    }
+    rows = base.select(*[exprs[c].alias(c) for c in wanted])
     if applications is None:
         return rows
+    if "app_id" not in wanted:
+        raise ValueError("has_application needs the app_id column")
     known = applications.select("app_id").distinct().withColumn("has_application", F.lit(True))
     return (rows.join(known, "app_id", "left")
             .withColumn("has_application", F.coalesce("has_application", F.lit(False)))
-            .select("decision_id", "app_id", "partner_id", "model_id", "month", "label",
-                    "prediction", "score", "status_sex", "age_bin", "foreign_worker",
-                    "has_application"))
+            .select(*wanted, "has_application"))

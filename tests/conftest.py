@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from evenhand.session import build_session
+from evenhand.session import build_session, ensure_checkpoint_dir
 
 TABLES = ("partners", "candidates", "loan_applications", "decisions", "bank_contacts",
           "credit_lines", "search_scores", "orders", "customer")
@@ -32,8 +32,7 @@ def spark() -> SparkSession:
     session = build_session(
         master="local[8]", app_name="evenhand-tests", shuffle_partitions=8,
         extra={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

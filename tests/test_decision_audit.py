@@ -21,6 +21,8 @@ CASES = [
     (da.fairness_by_model, da.FAIRNESS_BY_MODEL_SQL),
     (da.fairness_by_model_month, da.FAIRNESS_BY_MODEL_MONTH_SQL),
     (da.partner_fairness, da.PARTNER_FAIRNESS_SQL),
+    (da.partner_selection_rates, da.PARTNER_SELECTION_RATES_SQL),
+    (da.decision_rate_drift, da.DECISION_RATE_DRIFT_SQL),
     (da.confusion_by_model, da.CONFUSION_BY_MODEL_SQL),
     (da.rates_by_model, da.RATES_BY_MODEL_SQL),
     (da.hard_auc, da.HARD_AUC_SQL),
