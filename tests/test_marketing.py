@@ -65,6 +65,38 @@ def test_lof_matches_brute_force_with_duplicates_and_ties(spark):
     assert all(got[i]["lof"] > 1.5 for i in (1297, 1298, 1299))
 
 
+def brute_force_kdist_lrd_lof(ids, x, k):
+    """Vectorised brute force for a few thousand points: neighbours by (distance, id)."""
+    n = len(ids)
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    nbrs = np.stack([np.lexsort((ids, d[p]))[:k] for p in range(n)])
+    kdist = d[np.arange(n), nbrs[:, -1]]
+    reach = np.maximum(kdist[nbrs], d[np.arange(n)[:, None], nbrs])
+    lrd = 1.0 / (reach.mean(axis=1) + 1e-10)
+    return kdist, lrd, lrd[nbrs].mean(axis=1) / lrd
+
+
+def test_lof_exact_for_sparse_tails_and_far_points(spark):
+    # Dense clusters with long tails, a far pair and lone far points: many points
+    # fail the first box check and go through the widening ball rounds.
+    rng = np.random.default_rng(11)
+    parts = [rng.normal(0, 1, size=(1800, 4)), rng.normal(6, 0.3, size=(600, 4)),
+             rng.standard_cauchy(size=(150, 4)),
+             [[90.0, 90.0, 90.0, 90.0], [90.5, 90.0, 90.0, 90.0]], [[-70.0, 0.0, 0.0, 0.0]]]
+    x = np.vstack(parts)
+    ids = np.arange(5000, 5000 + len(x))
+    df = spark.createDataFrame([(int(i), [float(v) for v in row]) for i, row in zip(ids, x)], "id long, x array<double>")
+    got = {r["id"]: r for r in local_outlier_factor(df, "id", "x", k=7).collect()}
+    kdist, lrd, lof = brute_force_kdist_lrd_lof(ids, x, 7)
+    assert len(got) == len(ids)
+    for j, i in enumerate(ids):
+        r = got[int(i)]
+        assert r["kdist"] == pytest.approx(kdist[j], rel=1e-9, abs=1e-12)
+        assert r["lrd"] == pytest.approx(lrd[j], rel=1e-9)
+        assert r["lof"] == pytest.approx(lof[j], rel=1e-9)
+
+
 def test_exact_quantile_matches_numpy(spark):
     values = [float(v) for v in np.random.default_rng(5).normal(size=2001)] + [1.0] * 500
     df = spark.createDataFrame([(v,) for v in values], "v double")
