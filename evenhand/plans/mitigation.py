@@ -21,6 +21,7 @@ from ..operators import learn
 from ..operators import metrics as met
 from ..operators import mitigate as mit
 from ..operators import search as srch
+from ..operators.anomaly.agreement import flag_agreement
 from ..session import cut_lineage
 from ..sources.search_scores import load_search_scores
 from ..sources.tables import read_table
@@ -96,6 +97,37 @@ def fair_grid_search(spark: SparkSession, base: str, dataset: str = "credit", gr
                                 candidate_ids=[c["candidate_id"] for c in cands])
 
 
+def detector_agreement(spark: SparkSession, base: str, dataset: str = "credit", grid: str = "default") -> DataFrame:
+    """Overlap of the training rows that different detectors flag at the same share.
+
+    Each detector of the grid is scored once with the settings of its first
+    candidate on the same training rows the search uses (features without
+    the label or the sensitive attribute); the one-class boundary is fitted at
+    the mean share of its candidates, as in the search. For every share of the
+    grid and every pair of detectors: rows, rows each flags, rows both flag
+    and their Jaccard index. Low overlap means the choice of detector, not
+    just the share, decides which rows a mitigation removes.
+    """
+    info = md.DATASETS[dataset]
+    key = info["spec"].key
+    train, _, _ = search_inputs(spark, base, dataset, info["group"])
+    points = train.select(key, F.col("xd").alias("x"))
+    cands = load_candidates(spark, base, grid)
+    firsts: dict[str, dict] = {}
+    shares: dict[str, list[float]] = {}
+    for c in cands:
+        firsts.setdefault(c["detector"], c)
+        shares.setdefault(c["detector"], []).append(float(c["contamination"]))
+    detectors = sorted(firsts)
+    scores = None
+    for name in detectors:
+        scored = mit.detector_scores(points, key, name, firsts[name]["params"], float(np.mean(shares[name])))
+        scored = cut_lineage(scored.select(key, F.lit(name).alias("detector"), "anomaly_score"))
+        scores = scored if scores is None else scores.unionByName(scored)
+    all_shares = sorted({s for v in shares.values() for s in v})
+    return flag_agreement(scores, key, detectors, all_shares)
+
+
 def outlier_filtered_classifier(spark: SparkSession, base: str, candidate_id: int = 0) -> DataFrame:
     """Remove one candidate's flagged training rows on its side, train, and measure on test rows."""
     key = "app_id"
