@@ -80,15 +80,20 @@ def flag_by_contamination(scores: DataFrame, contamination: float, by: Sequence[
                           score: str = "anomaly_score", exact: bool = True) -> DataFrame:
     """Flag rows whose score is strictly above the interpolated (1 - share) quantile of their group.
 
-    ``exact`` uses Spark's exact ``percentile`` (it holds the group's distinct
-    scores); otherwise ``percentile_approx`` keeps memory bounded.
+    ``exact`` finds the quantile by narrowing value ranges (memory bounded
+    by a small range, not by a group's distinct scores); otherwise
+    ``percentile_approx`` gives the cut in one pass.
     """
+    from ..quantiles import grouped_quantiles
     q = 1.0 - contamination
-    stat = F.percentile(score, q) if exact else F.percentile_approx(score, q, 100_000)
-    cuts = scores.groupBy(*by).agg(stat.alias("cut")) if by else None
+    by = list(by)
+    if exact:
+        cuts = grouped_quantiles(scores, by, score, [q]).select(*by, F.col("value").alias("cut"))
+    else:
+        cuts = scores.groupBy(*by).agg(F.percentile_approx(score, q, 100_000).alias("cut"))
     if by:
-        out = scores.join(cuts, list(by), "left")
+        out = scores.join(cuts, by, "left")
     else:
-        cut = scores.agg(stat.alias("cut")).first()["cut"]
-        out = scores.withColumn("cut", F.lit(cut).cast("double"))
+        row = cuts.first()
+        out = scores.withColumn("cut", F.lit(None if row is None else row["cut"]).cast("double"))
     return out.withColumn("is_outlier", F.coalesce(F.col(score) > F.col("cut"), F.lit(False)))

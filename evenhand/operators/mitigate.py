@@ -27,12 +27,12 @@ from ..session import cut_lineage
 from . import fairness as fair
 from . import learn
 from . import metrics as met
-from .anomaly.common import flag_by_contamination
 from .anomaly.iforest import isolation_forest
 from .anomaly.lof import local_outlier_factor
 from .anomaly.ocsvm import one_class_svm
 from .anomaly.rcforest import random_cut_forest
 from .anomaly.robust_cov import robust_covariance
+from .quantiles import grouped_quantiles
 from .split import stratified_folds
 
 SIDES = ("privileged", "unprivileged", "all")
@@ -96,13 +96,24 @@ def removal_flags(points: DataFrame, key: str, candidates: Sequence[dict], by: S
     for c in candidates:
         shares.setdefault(setting_key(c), []).append(float(c["contamination"]))
     removed = None
+    cuts: dict[str, DataFrame] = {}
     for idx, c in enumerate(candidates):
         k = setting_key(c)
         if k not in cache:
             share = float(np.mean(shares[k]))
             cache[k] = cut_lineage(detector_scores(points.select(key, *by, "x"), key, c["detector"],
                                                    c.get("params") or {}, share, by, seed))
-        flags = flag_by_contamination(cache[k], c["contamination"], by)
+            # Every share of a setting is cut in the same passes over its scores.
+            cuts[k] = cut_lineage(grouped_quantiles(cache[k], by, "anomaly_score",
+                                                    sorted({1.0 - s for s in shares[k]})))
+        cut = cuts[k].where(F.col("q") == F.lit(1.0 - float(c["contamination"]))).select(
+            *by, F.col("value").alias("cut"))
+        if by:
+            scored = cache[k].join(cut, by, "left")
+        else:
+            row = cut.first()
+            scored = cache[k].withColumn("cut", F.lit(None if row is None else row["cut"]).cast("double"))
+        flags = scored.withColumn("is_outlier", F.coalesce(F.col("anomaly_score") > F.col("cut"), F.lit(False)))
         flagged = flags.where("is_outlier").join(groups, [key, *by])
         picked = flagged.where(on_side(F.col(group_col), c["side"], privileged)).select(
             key, *by, F.lit(idx).alias("candidate"))

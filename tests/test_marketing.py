@@ -119,3 +119,24 @@ def test_stage_manifest_sorted_by_name(spark):
     types = {r["column_name"]: r["data_type"] for r in rows}
     assert types["contact_id"] == "bigint" and types["label"] == "int" and types["contacted_at"] == "timestamp"
     assert {r["stage"] for r in rows} == {"clean"}
+
+
+def test_grouped_quantiles_match_numpy(spark):
+    from evenhand.operators import quantiles as qt
+    rng = np.random.default_rng(9)
+    rows = [("a", float(v)) for v in rng.normal(size=3000)] + [("a", 0.25)] * 2000
+    rows += [("b", float(v)) for v in rng.exponential(size=700)] + [("c", 4.0)] * 5 + [("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.05, 0.5, 0.65, 0.95]
+    old_small = qt.SMALL_ENOUGH
+    for small in (old_small, 100):          # 100 forces the narrowing rounds
+        qt.SMALL_ENOUGH = small
+        try:
+            got = {(r["g"], r["q"]): r["value"] for r in qt.grouped_quantiles(df, ["g"], "v", qs).collect()}
+        finally:
+            qt.SMALL_ENOUGH = old_small
+        for g in ("a", "b", "c"):
+            arr = np.array([v for k, v in rows if k == g and v is not None])
+            for q in qs:
+                assert got[(g, q)] == pytest.approx(np.quantile(arr, q), abs=1e-12)
+        assert not any(k[0] == "d" for k in got)
