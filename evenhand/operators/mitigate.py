@@ -87,8 +87,12 @@ def on_side(group_value: F.Column, side: str, privileged: dict) -> F.Column:
 
 
 def removal_flags(points: DataFrame, key: str, candidates: Sequence[dict], by: Sequence[str],
-                  group_col: str, privileged: dict, seed: int = 42) -> DataFrame:
-    """(key, by..., candidate) for every row each candidate removes from its training set."""
+                  group_col: str, privileged: dict, seed: int = 42, all_flagged: bool = False) -> DataFrame:
+    """(key, by..., candidate) for every row each candidate removes from its training set.
+
+    With ``all_flagged`` every row the detector flags is returned, with
+    ``on_side`` telling whether the candidate's side makes it a removal.
+    """
     by = list(by)
     groups = points.select(key, *by, group_col)
     cache: dict[str, DataFrame] = {}
@@ -115,8 +119,11 @@ def removal_flags(points: DataFrame, key: str, candidates: Sequence[dict], by: S
             scored = cache[k].withColumn("cut", F.lit(None if row is None else row["cut"]).cast("double"))
         flags = scored.withColumn("is_outlier", F.coalesce(F.col("anomaly_score") > F.col("cut"), F.lit(False)))
         flagged = flags.where("is_outlier").join(groups, [key, *by])
-        picked = flagged.where(on_side(F.col(group_col), c["side"], privileged)).select(
-            key, *by, F.lit(idx).alias("candidate"))
+        side = on_side(F.col(group_col), c["side"], privileged)
+        if all_flagged:
+            picked = flagged.select(key, *by, F.lit(idx).alias("candidate"), side.alias("on_side"))
+        else:
+            picked = flagged.where(side).select(key, *by, F.lit(idx).alias("candidate"))
         removed = picked if removed is None else removed.unionByName(picked)
     return removed
 
@@ -131,6 +138,62 @@ def _fold_members(folds: np.ndarray, n_candidates: int, k: int) -> np.ndarray:
     return np.tile(base, (1, n_candidates))
 
 
+def _fold_points(train: DataFrame, key: str, group_col: str, k: int, repeats: int, seed: int):
+    """(folds, points): fold assignments, and each row once per fold whose training set holds it."""
+    folds = stratified_folds(train, key, "label", k, repeats, seed)
+    points = (folds.join(train.select(key, group_col, F.col("xd").alias("x")), key)
+              .withColumn("model_fold", F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
+                                                             lambda f: f != F.col("fold"))))
+              .select(key, group_col, "x", "repeat", "model_fold"))
+    return folds, points
+
+
+def removal_report(train: DataFrame, key: str, group_col: str, candidates: Sequence[dict], privileged: dict,
+                   k: int = 5, repeats: int = 1, seed: int = 42,
+                   candidate_ids: Sequence[int] | None = None) -> DataFrame:
+    """Per candidate, repeat and fold: what the candidate removes from that fold's training rows.
+
+    Rows: train_rows in the fold's training set, side_rows on the candidate's
+    side, flagged_rows the detector flags at the candidate's share (and
+    flagged_share of train_rows), removed_rows the flagged rows on the side,
+    split into removed_privileged and removed_unprivileged. The folds and
+    detector inputs are those of ``fair_grid_search``.
+    """
+    ids = list(candidate_ids) if candidate_ids is not None else list(range(len(candidates)))
+    _, points = _fold_points(train, key, group_col, k, repeats, seed)
+    points = cut_lineage(points)
+    flagged = removal_flags(points, key, candidates, ["repeat", "model_fold"], group_col, privileged, seed,
+                            all_flagged=True).join(points.select(key, "repeat", "model_fold", group_col),
+                                                   [key, "repeat", "model_fold"])
+    is_priv = on_side(F.col(group_col), "privileged", privileged)
+    is_unpriv = on_side(F.col(group_col), "unprivileged", privileged)
+    sizes = points.groupBy("repeat", "model_fold").agg(
+        F.count(F.lit(1)).alias("train_rows"), F.count_if(is_priv).alias("_priv"),
+        F.count_if(is_unpriv).alias("_unpriv"))
+    counts = flagged.groupBy("candidate", "repeat", "model_fold").agg(
+        F.count(F.lit(1)).alias("flagged_rows"), F.count_if("on_side").alias("removed_rows"),
+        F.count_if(F.col("on_side") & is_priv).alias("removed_privileged"),
+        F.count_if(F.col("on_side") & is_unpriv).alias("removed_unprivileged"))
+    spec = F.array(*[F.struct(F.lit(i).alias("candidate"), F.lit(int(cid)).alias("candidate_id"),
+                              F.lit(c["detector"]).alias("detector"),
+                              F.lit(float(c["contamination"])).alias("contamination"),
+                              F.lit(c["side"]).alias("side"))
+                     for i, (cid, c) in enumerate(zip(ids, candidates))])
+    grid = sizes.select("*", F.explode(spec).alias("c")).select("*", "c.*").drop("c")
+    side_rows = (F.when(F.col("side") == "privileged", F.col("_priv"))
+                 .when(F.col("side") == "unprivileged", F.col("_unpriv")).otherwise(F.col("train_rows")))
+    out = grid.join(counts, ["candidate", "repeat", "model_fold"], "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "candidate_id", "detector", "contamination", "side", "repeat", F.col("model_fold").alias("fold"),
+        "train_rows", side_rows.alias("side_rows"),
+        F.coalesce("flagged_rows", zero).alias("flagged_rows"),
+        (F.coalesce("flagged_rows", zero) / F.col("train_rows")).alias("flagged_share"),
+        F.coalesce("removed_rows", zero).alias("removed_rows"),
+        F.coalesce("removed_privileged", zero).alias("removed_privileged"),
+        F.coalesce("removed_unprivileged", zero).alias("removed_unprivileged"))
+
+
 def fair_grid_search(train: DataFrame, key: str, group_col: str, candidates: Sequence[dict],
                      privileged: dict, k: int = 5, repeats: int = 1, seed: int = 42, l2: float = 1.0,
                      candidate_ids: Sequence[int] | None = None) -> DataFrame:
@@ -141,15 +204,10 @@ def fair_grid_search(train: DataFrame, key: str, group_col: str, candidates: Seq
     Returns (candidate_id, repeat, fold, metric, value).
     """
     ids = list(candidate_ids) if candidate_ids is not None else list(range(len(candidates)))
-    folds = stratified_folds(train, key, "label", k, repeats, seed)
+    folds, points = _fold_points(train, key, group_col, k, repeats, seed)
     folds_wide = folds.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("repeat", "fold"))).alias("_f"))
     rows = train.join(folds_wide, key).withColumn("folds", F.transform("_f", lambda s: s["fold"])).drop("_f")
     rows = cut_lineage(rows)
-    # Detector input: each row once for every fold whose training set holds it.
-    points = (folds.join(train.select(key, group_col, F.col("xd").alias("x")), key)
-              .withColumn("model_fold", F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
-                                                             lambda f: f != F.col("fold"))))
-              .select(key, group_col, "x", "repeat", "model_fold"))
     removed = removal_flags(points, key, candidates, ["repeat", "model_fold"], group_col, privileged, seed)
     n_models_per = repeats * k
     model_id = F.col("candidate") * n_models_per + F.col("repeat") * k + F.col("model_fold")

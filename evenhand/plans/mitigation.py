@@ -97,6 +97,23 @@ def fair_grid_search(spark: SparkSession, base: str, dataset: str = "credit", gr
                                 candidate_ids=[c["candidate_id"] for c in cands])
 
 
+def candidate_removals(spark: SparkSession, base: str, dataset: str = "credit", group: str | None = None,
+                       grid: str = "default", folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """Rows each candidate of a grid removes per cross-validation fold, by side.
+
+    Uses the same training rows, folds, privileged groups and detector scores
+    as ``fair_grid_search``, so a reader can check that a candidate flags
+    about its share of each fold and removes rows of its own side only.
+    """
+    info = md.DATASETS[dataset]
+    group = group or info["group"]
+    train, _, group_col = search_inputs(spark, base, dataset, group)
+    _, privileged = initial_model(train, info["spec"].key, group_col)
+    cands = load_candidates(spark, base, grid)
+    return mit.removal_report(train, info["spec"].key, group_col, cands, privileged, k=folds,
+                              candidate_ids=[c["candidate_id"] for c in cands])
+
+
 def detector_agreement(spark: SparkSession, base: str, dataset: str = "credit", grid: str = "default") -> DataFrame:
     """Overlap of the training rows that different detectors flag at the same share.
 

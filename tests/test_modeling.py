@@ -159,3 +159,43 @@ def test_grid_search_shape_and_gap_invariants(spark):
     for scores in by.values():
         assert 0 <= scores["aod"] <= scores["eod"] <= 1
         assert 0 <= scores["f1_macro"] <= 1
+
+
+def test_removal_report_counts_match_a_direct_count(spark):
+    rng = np.random.default_rng(13)
+    n = 300
+    x = rng.normal(size=(n, 3))
+    groups = np.where(rng.random(n) < 0.35, "p", "q").astype(object)
+    groups[:4] = None
+    y = (x[:, 0] + rng.normal(scale=0.5, size=n) > 0).astype(int)
+    # Made-up training rows with a null group on a few rows.
+    rows = [(i, int(t), None if g is None else str(g), [float(v) for v in xi], [float(v) for v in xi[1:]])
+            for i, (t, g, xi) in enumerate(zip(y, groups, x))]
+    train = spark.createDataFrame(rows, "k long, label int, grp string, x array<double>, xd array<double>")
+    cands = [{"detector": "robust_cov", "params": {}, "contamination": 0.1, "side": "all"},
+             {"detector": "robust_cov", "params": {}, "contamination": 0.2, "side": "privileged"},
+             {"detector": "robust_cov", "params": {}, "contamination": 0.2, "side": "unprivileged"}]
+    priv = {"p": True, "q": False}
+    report = mit.removal_report(train, "k", "grp", cands, priv, k=3, candidate_ids=[10, 11, 12]).collect()
+    assert len(report) == 3 * 3
+    # A direct count from the same folds and detector scores.
+    _, points = mit._fold_points(train, "k", "grp", 3, 1, 42)
+    scores = mit.detector_scores(points.select("k", "repeat", "model_fold", "x"), "k", "robust_cov", {}, 0.1,
+                                 ["repeat", "model_fold"]).toPandas()
+    grp = dict(zip(range(n), groups))
+    for r in report:
+        fold = scores[scores["model_fold"] == r["fold"]]
+        share = r["contamination"]
+        cut = np.quantile(fold["anomaly_score"].to_numpy(), 1 - share)
+        flagged = set(fold.loc[fold["anomaly_score"] > cut, "k"])
+        side = {"all": {"p", "q", None}, "privileged": {"p"}, "unprivileged": {"q"}}[r["side"]]
+        removed = {k for k in flagged if grp[k] in side}
+        assert r["train_rows"] == len(fold)
+        assert r["flagged_rows"] == len(flagged)
+        assert r["removed_rows"] == len(removed)
+        assert r["removed_privileged"] == sum(grp[k] == "p" for k in removed)
+        assert r["removed_unprivileged"] == sum(grp[k] == "q" for k in removed)
+        if r["side"] == "privileged":
+            assert r["removed_unprivileged"] == 0
+        if r["side"] == "unprivileged":
+            assert r["removed_privileged"] == 0
