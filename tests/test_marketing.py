@@ -97,6 +97,23 @@ def test_lof_exact_for_sparse_tails_and_far_points(spark):
         assert r["lof"] == pytest.approx(lof[j], rel=1e-9)
 
 
+def test_lof_exact_on_correlated_features(spark):
+    # Features that move together: the grid is cut along their principal axes.
+    rng = np.random.default_rng(17)
+    t = rng.normal(size=2000)
+    x = np.column_stack([t, 2 * t + rng.normal(scale=0.05, size=2000), -t + rng.normal(scale=0.05, size=2000),
+                         rng.normal(scale=0.3, size=2000)])
+    x[:3] += [[0.0, 3.0, 0.0, 0.0], [0.0, 0.0, 2.5, 0.0], [4.0, 0.0, 0.0, 0.0]]   # planted off-line points
+    ids = np.arange(2000)
+    df = spark.createDataFrame([(int(i), [float(v) for v in row]) for i, row in zip(ids, x)], "id long, x array<double>")
+    got = {r["id"]: r for r in local_outlier_factor(df, "id", "x", k=6).collect()}
+    kdist, lrd, lof = brute_force_kdist_lrd_lof(ids, x, 6)
+    assert len(got) == len(ids)
+    for j, i in enumerate(ids):
+        assert got[int(i)]["kdist"] == pytest.approx(kdist[j], rel=1e-9, abs=1e-12)
+        assert got[int(i)]["lof"] == pytest.approx(lof[j], rel=1e-9)
+
+
 def test_exact_quantile_matches_numpy(spark):
     values = [float(v) for v in np.random.default_rng(5).normal(size=2001)] + [1.0] * 500
     df = spark.createDataFrame([(v,) for v in values], "v double")
