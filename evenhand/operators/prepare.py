@@ -128,6 +128,28 @@ def _parsed(df: DataFrame, spec: PrepSpec) -> DataFrame:
     return out
 
 
+def _global_fills(df: DataFrame, stats: dict[str, str]) -> dict:
+    """Whole-column fill values: every mean in one pass, every mode in one pass per value type.
+
+    Modes of columns of one type are counted together on long (column, value)
+    rows, so each keeps its own type's order for breaking ties (smallest value).
+    """
+    out: dict = {}
+    means = [c for c, s in stats.items() if s == "mean"]
+    if means:
+        out.update(df.agg(*[F.avg(c).alias(c) for c in means]).first().asDict())
+    types = dict(df.dtypes)
+    by_type: dict[str, list[str]] = {}
+    for c, s in stats.items():
+        if s == "mode":
+            by_type.setdefault(types[c], []).append(c)
+    for cols in by_type.values():
+        long = df.select(*cols).unpivot([], cols, "_column", "_value")
+        found = {r["_column"]: r["_mode"] for r in imp.group_mode(long, ["_column"], "_value", "_mode").collect()}
+        out.update({c: found.get(c) for c in cols})
+    return out
+
+
 class Preparer:
     """Fits a ``PreparedModel`` on training rows for one active sensitive attribute."""
 
@@ -164,10 +186,11 @@ class Preparer:
 
         by_label = fills([self.group, spec.label]).cache()
         by_group = fills([self.group]).cache()
-        global_fills = {c: imp.global_statistic(base, c, "mean" if c in means else "mode") for c in means + modes}
+        stats = {c: "mean" if c in means else "mode" for c in means + modes}
         for c in targets:
-            if c not in global_fills and c != spec.label:
-                global_fills[c] = imp.global_statistic(base, c, "mean" if c in spec.continuous else "mode")
+            if c not in stats and c != spec.label:
+                stats[c] = "mean" if c in spec.continuous else "mode"
+        global_fills = _global_fills(base, stats)
         filled = base.select(*[F.coalesce(F.col(c), F.lit(global_fills.get(c))).alias(c) for c in targets])
         nominal = [c for c in spec.nominal if c in targets]
         levels = enc.collect_levels(enc.level_table(filled, nominal)) if nominal else {}
