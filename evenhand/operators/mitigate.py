@@ -212,8 +212,10 @@ def fair_grid_search(train: DataFrame, key: str, group_col: str, candidates: Seq
     n_models_per = repeats * k
     model_id = F.col("candidate") * n_models_per + F.col("repeat") * k + F.col("model_fold")
     lists = removed.groupBy(key).agg(F.collect_list(model_id.cast("int")).alias("removed"))
-    rows = rows.join(lists, key, "left").withColumn(
-        "removed", F.coalesce("removed", F.array().cast("array<int>")))
+    # Materialised once: every Newton step of the batched fit reads these rows, and recomputing them
+    # would rerun every candidate's flags each time.
+    rows = cut_lineage(rows.join(lists, key, "left").withColumn(
+        "removed", F.coalesce("removed", F.array().cast("array<int>"))))
     n_c = len(candidates)
 
     def member(pdf: pd.DataFrame) -> np.ndarray:
@@ -277,9 +279,10 @@ def fit_filtered(train: DataFrame, key: str, group_col: str, candidates: Sequenc
     Returns (weights, removed rows per candidate).
     """
     points = train.select(key, group_col, F.col("xd").alias("x"), F.lit(0).alias("part"))
-    removed = removal_flags(points, key, candidates, ["part"], group_col, privileged, seed)
+    removed = cut_lineage(removal_flags(points, key, candidates, ["part"], group_col, privileged, seed))
     lists = removed.groupBy(key).agg(F.collect_list(F.col("candidate").cast("int")).alias("removed"))
-    rows = train.join(lists, key, "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
+    rows = cut_lineage(train.join(lists, key, "left").withColumn(
+        "removed", F.coalesce("removed", F.array().cast("array<int>"))))
     n_c = len(candidates)
 
     def member(pdf: pd.DataFrame) -> np.ndarray:
