@@ -2,9 +2,10 @@
 
 Group statistics are one partially-aggregated ``groupBy`` whose small result
 is joined back on the group keys (AQE broadcasts it at run time). The
-whole-column fallback is a single number per column, fitted once. Nothing is
-computed with a window over a group, so a group holding a third of the rows
-is pre-aggregated on every map task like any other.
+whole-column fallback is a single number per column, fitted once. Means and
+modes are partially aggregated on every map task, so a group holding a third
+of the rows costs no more than any other; exact medians narrow value ranges
+by counts and rank only a small remainder with a window.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .quantiles import grouped_quantiles, interpolated_quantile
+
 STRATEGIES = ("mean", "median", "median_approx", "mode")
 
 
@@ -37,9 +40,15 @@ def group_mode(df: DataFrame, by: Sequence[str], col: str, name: str = "mode") -
 
 def group_statistic(df: DataFrame, by: Sequence[str], col: str, strategy: str,
                     accuracy: int = 10_000, name: str = "stat") -> DataFrame:
-    """One row per group with the strategy's statistic of the non-null values."""
+    """One row per group with the strategy's statistic of the non-null values.
+
+    The exact median is found by narrowing value ranges (``grouped_quantiles``),
+    so memory does not grow with a group's distinct values.
+    """
     if strategy == "mode":
         return group_mode(df, by, col, name)
+    if strategy == "median":
+        return grouped_quantiles(df, by, col, [0.5]).select(*by, F.col("value").alias(name))
     return df.groupBy(*by).agg(_stat(col, strategy, accuracy).alias(name))
 
 
@@ -48,6 +57,9 @@ def global_statistic(df: DataFrame, col: str, strategy: str, accuracy: int = 10_
     if strategy == "mode":
         row = group_mode(df.withColumn("_all", F.lit(1)), ["_all"], col, "v").first()
         return None if row is None else row["v"]
+    if strategy == "median":
+        value = interpolated_quantile(df, col, 0.5)
+        return None if value is None else float(value)
     return df.agg(_stat(col, strategy, accuracy).alias("v")).first()["v"]
 
 
