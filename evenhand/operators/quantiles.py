@@ -102,13 +102,19 @@ def grouped_quantiles(df: DataFrame, by: Sequence[str], col: str, qs: Sequence[f
             for t in {math.floor(h), math.ceil(h)}:
                 state[(key, t)] = [None, None, 0]
     found: dict[tuple, float] = {}
+    first_round = True
     while state:
         rows = [(*key, t, lo, hi) for (key, t), (lo, hi, _) in state.items()]
         targets = spark.createDataFrame(rows, state_schema)
         in_range = vals.join(targets, keys).where(
             (F.col("lo").isNull() | (F.col("v") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("v") < F.col("hi"))))
-        sizes = {(tuple(r[k] for k in keys), r["t"]): r["c"]
-                 for r in in_range.groupBy(*keys, "t").agg(F.count(F.lit(1)).alias("c")).collect()}
+        if first_round:
+            # Every range starts unbounded, so its size is the group's count.
+            sizes = {(key, t): counts[key] for key, t in state}
+            first_round = False
+        else:
+            sizes = {(tuple(r[k] for k in keys), r["t"]): r["c"]
+                     for r in in_range.groupBy(*keys, "t").agg(F.count(F.lit(1)).alias("c")).collect()}
         small = [s for s in state if sizes.get(s, 0) <= SMALL_ENOUGH]
         if small:
             wanted = spark.createDataFrame([(*key, t, t - state[(key, t)][2] + 1) for key, t in small],
