@@ -38,7 +38,8 @@ def repeated_line_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     places = F.size(F.filter(F.col("lines"), lambda x: x == F.col("fingerprint")))
     chosen = (hashed.select("id", "lines", F.explode(F.array_distinct(minima)).alias("fingerprint"))
               .select("id", "fingerprint", places.alias("places")))
-    shared = chosen.groupBy("fingerprint").agg(F.sum("places").alias("places")).where("places > 1")
+    # Counted keys are stored before they are joined: only then can Spark split a key that many rows hold.
+    shared = stored(chosen.groupBy("fingerprint").agg(F.sum("places").alias("places")).where("places > 1"), "shared_lines")
     by_document = (chosen.select("id", "fingerprint").join(shared.select("fingerprint"), "fingerprint")
                    .groupBy("id").agg(F.collect_set("fingerprint").alias("shared")))
     near = F.filter(_window_starts(F.col("lines"), run), lambda at: F.array_contains(F.col("shared"), least(at)))
@@ -47,8 +48,9 @@ def repeated_line_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         hashed.join(by_document, "id").select("id", F.explode(F.transform(near, lambda at: F.struct(
             at.alias("at"), F.xxhash64(content(at)).alias("k1"), F.xxhash64(F.lit(7), content(at)).alias("k2")))).alias("w"))
         .select("id", "w.*"), "line_windows")
-    first = (windows.groupBy("k1", "k2").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").drop("n"))
+    first = stored(windows.groupBy("k1", "k2")
+                   .agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").drop("n"), "repeated_line_windows")
     later = windows.join(first, ["k1", "k2"]).where(F.struct("id", "at") > F.col("first"))
     return later.groupBy(F.col("id").alias(id_col)).agg(F.sort_array(F.collect_set("at")).alias("starts"))
 
