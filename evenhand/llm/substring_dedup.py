@@ -141,14 +141,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     copies = stored(long.select("id", "words_sha256").join(whole, "words_sha256").where("id > first").select("id"),
                     "repeated_documents")
     holders = (long.join(copies, "id", "left_anti").select("id", F.explode("symbols").alias("symbol")))
-    shared = (holders.groupBy("symbol").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first < last").select("symbol"))
+    # Counted keys are stored before they are joined: only then can Spark split a key that many rows hold.
+    shared = stored(holders.groupBy("symbol").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where("first < last").select("symbol"), "shared_symbols")
     by_document = holders.join(shared, "symbol").groupBy("id").agg(F.collect_set("symbol").alias("shared"))
     candidates = stored(rows.join(by_document, "id"), "candidate_documents")
     windows = stored(candidates.mapInArrow(_candidate_windows(width), f"id {id_type}, at long, k1 long, k2 long"),
                      "candidate_windows")
-    first = (windows.groupBy("k1", "k2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-             .where("first < last").select("k1", "k2", "first"))
+    first = stored(windows.groupBy("k1", "k2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                   .where("first < last").select("k1", "k2", "first"), "repeated_windows")
     repeats = (windows.join(first, ["k1", "k2"]).where("id > first")
                .groupBy("id").agg(F.collect_set("at").alias("starts")))
     changed = (candidates.select("id", "text").join(repeats, "id")
