@@ -118,7 +118,7 @@ FROM split LEFT JOIN gone USING (doc_id)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate class of every document, its number of links and whether it stays."""
+    """The near-duplicate class of every document, and whether it stays."""
     return near_duplicates(_table(spark, folder, "documents"))
 
 
