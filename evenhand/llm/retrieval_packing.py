@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from evenhand.llm.common import slices, stored
-from evenhand.llm.tokens import WordTokens
+from evenhand.llm.tokens import word_tokens
 
 #: Tokens that one shard of the index holds at least, unless its task ends before.
 SHARD_TOKENS = 2_000_000
@@ -26,7 +26,7 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, ranks_file: str, end_i
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(ranks_file)
+        tokens = word_tokens(ranks_file)
         for batch in slices(batches, "text"):
             ids = [tokens.ids(t or "") + end for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], names=["id", "ids"])
@@ -41,14 +41,15 @@ def document_frequencies(tokenized: DataFrame) -> tuple[np.ndarray, int, float]:
     One number per entry of the vocabulary, whatever the corpus size.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, documents, total = np.zeros(1, np.int64), 0, 0
+        held, documents, total = np.zeros(1 << 16, np.int64), 0, 0
         for batch in batches:
             for ids in batch.column("ids"):
                 own = np.frombuffer(ids.as_py(), "<u4")
-                mark = np.zeros(max(len(held), int(own.max()) + 1), bool)
-                mark[own] = True
-                held = np.pad(held, (0, len(mark) - len(held))) + mark
                 documents, total = documents + 1, total + len(own)
+                own = np.unique(own)
+                if own[-1] >= len(held):
+                    held = np.append(held, np.zeros(int(own[-1]), np.int64))
+                held[own] += 1
         found = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(found, [-1, -2]).astype(np.int64)),
                                           pa.array(np.append(held[found], [documents, total]))], names=["token", "n"])

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import base64
+from array import array
+from functools import cache
 from pathlib import Path
 
-import numpy as np
 import tiktoken
 
 #: How this kind of vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Most words whose ids one worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordTokens(dict):
@@ -34,7 +35,7 @@ class WordTokens(dict):
         return ids
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -42,3 +43,9 @@ class WordTokens(dict):
         if "" in rest:
             return self.plain(text)
         return self.plain(first) + b"".join(map(self.__getitem__, rest))
+
+
+@cache
+def word_tokens(ranks_file: str) -> WordTokens:
+    """The one memory of a worker process, which serves many tasks."""
+    return WordTokens(ranks_file)
