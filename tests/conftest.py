@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from evenhand.session import build_session, ensure_checkpoint_dir
 
 TABLES = ("partners", "candidates", "loan_applications", "decisions", "bank_contacts",
-          "credit_lines", "search_scores", "orders", "customer")
+          "credit_lines", "search_scores", "orders", "customer", "documents", "labels", "pages")
 
 
 def data_root() -> str:
