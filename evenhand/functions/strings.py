@@ -10,10 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # After removing every comma: an optional leading minus, then digits only.
-INT_STRING_PATTERN = r"^-?[0-9]+$"
+INT_STRING_PATTERN = r"^-?[0-9]+\z"
 # After removing every comma: an optional leading minus, then digits with at
 # most one decimal point and at least one digit.
-DECIMAL_STRING_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_STRING_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+
+
+# ASCII white space, which codes and categorical text may carry around them.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,13 +25,13 @@ def _col(c: Column | str) -> Column:
 
 
 def norm_code(c: Column | str) -> Column:
-    """Questionnaire codes: blanks around removed, upper case."""
-    return F.upper(F.trim(_col(c)))
+    """Questionnaire codes: white space around removed, upper case."""
+    return F.upper(F.btrim(_col(c), F.lit(WHITE_SPACE)))
 
 
 def norm_text(c: Column | str) -> Column:
-    """Free categorical text: blanks around removed, lower case."""
-    return F.lower(F.trim(_col(c)))
+    """Free categorical text: white space around removed, lower case."""
+    return F.lower(F.btrim(_col(c), F.lit(WHITE_SPACE)))
 
 
 def without_commas(c: Column | str) -> Column:

@@ -18,17 +18,17 @@ MAX_LEVELS = 10_000
 
 
 def level_table(df: DataFrame, columns: Sequence[str], drop_binary_first: bool = True,
-                normalise=None) -> DataFrame:
+                normalise=None, keep_empty: bool = False) -> DataFrame:
     """(column_name, level, output_name, position) for the sorted levels of each column.
 
-    Nulls and empty strings are not levels. Levels are sorted in byte order; a
+    Nulls are not levels, nor are empty strings unless ``keep_empty``. Levels are sorted in byte order; a
     column with exactly two levels keeps only the second when
     ``drop_binary_first``.
     """
     norm = normalise or (lambda c: c)
     wide = df.select(*[norm(F.col(c)).cast("string").alias(c) for c in columns])
     long = wide.unpivot([], list(columns), "column_name", "level")
-    levels = long.where(F.col("level").isNotNull() & (F.col("level") != "")).distinct()
+    levels = long.where(F.col("level").isNotNull() & (F.lit(keep_empty) | (F.col("level") != ""))).distinct()
     w = Window.partitionBy("column_name").orderBy("level")
     ranked = levels.select("column_name", "level", (F.row_number().over(w) - 1).alias("_pos"),
                            F.count(F.lit(1)).over(Window.partitionBy("column_name")).alias("_n"))

@@ -38,17 +38,22 @@ def selection_rates(df: DataFrame, attributes: Sequence[str], by: Sequence[str]
         F.avg((F.col(prediction) == 1).cast("double")).alias("selection_rate"))
 
 
+#: More than the rounding error of a mean of rates, less than any real difference between two rates.
+RATE_ROUNDING = 1e-12
+
+
 def privileged_groups(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A group is privileged when its rate is strictly above the unweighted mean of the group rates.
 
-    The mean gives each group one vote whatever its size. The window runs over
+    Equal rates are never privileged: the mean of equal numbers can be rounded below them, so a rate has to be
+    above it by more than rounding. The mean gives each group one vote whatever its size. The window runs over
     the per-group rate table, which has one row per group.
     """
     w = Window.partitionBy(*by, "attribute")
     mean_rate = F.avg("selection_rate").over(w)
     return rates.select(*by, "attribute", "group_value", "selection_rate",
                         mean_rate.alias("mean_rate")).withColumn(
-        "privileged", F.col("selection_rate") > F.col("mean_rate"))
+        "privileged", F.col("selection_rate") - F.col("mean_rate") > RATE_ROUNDING)
 
 
 def removal_side(privileged: DataFrame, rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:

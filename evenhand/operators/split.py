@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,10 +52,12 @@ def stratum_quotas(df: DataFrame, strata: Sequence[str], test_size: float) -> Da
     n = F.sum("n_s").over(everything)
     # Decimal arithmetic: ceil(0.2 x 15) must be 3, not 4 as in binary floating point.
     t = F.ceil(F.lit(Decimal(str(test_size))) * n).cast("long")
-    with_floor = counts.select(*strata, "n_s", n.alias("_n"), t.alias("_t")).select(
+    # Products of two counts pass the range of a long near ten billion rows.
+    product = F.col("_t").cast("decimal(19,0)") * F.col("n_s").cast("decimal(19,0)")
+    with_floor = counts.select(*strata, "n_s", n.alias("_n"), t.alias("_t")).withColumn("_product", product).select(
         *strata, "n_s", "_n", "_t",
-        F.expr("(_t * n_s) div _n").cast("long").alias("_floor"),
-        F.pmod(F.col("_t") * F.col("n_s"), F.col("_n")).alias("_rem"))
+        F.expr("_product div _n").cast("long").alias("_floor"),
+        (F.col("_product") % F.col("_n")).cast("long").alias("_rem"))
     order = [F.col("_rem").desc()] + [F.col(c).asc() for c in strata]
     ranked = with_floor.select(
         "*", F.row_number().over(Window.partitionBy().orderBy(*order)).alias("_r"),
@@ -88,7 +92,9 @@ def stratified_split(df: DataFrame, key: str, label: str, sensitive: str | None,
     quotas = stratum_quotas(work, strata, test_size).select(*strata, "quota")
     hashed = work.withColumn("_h", seeded_hash(seed, key)).withColumn("_hb", hash_bucket("_h"))
     ranked = exact_rank(hashed, strata, "_hb", [F.col("_h"), F.col(key)], name="_rank")
-    out = ranked.join(quotas, strata, "left").withColumn(
+    # Rows without a label or group are a stratum too, so nulls match; the quotas are one row per stratum.
+    same = reduce(and_, [ranked[c].eqNullSafe(quotas[c]) for c in strata])
+    out = ranked.join(F.broadcast(quotas), same, "left").select(*[ranked[c] for c in ranked.columns], "quota").withColumn(
         "split", F.when(F.col("_rank") <= F.col("quota"), F.lit("test")).otherwise(F.lit("train")))
     return out.select(*df.columns, "split", F.lit(used).alias("stratify_mode"))
 

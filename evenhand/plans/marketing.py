@@ -59,7 +59,7 @@ def column_roles(spark: SparkSession, base: str) -> DataFrame:
 def dummy_encoding(spark: SparkSession, base: str) -> DataFrame:
     """Baseline one-hot map of the nominal attributes, every level of the whole table kept."""
     clean = _clean(spark, base)
-    levels = enc.collect_levels(enc.level_table(clean, NOMINAL_COLUMNS, drop_binary_first=False))
+    levels = enc.collect_levels(enc.level_table(clean, NOMINAL_COLUMNS, drop_binary_first=False, keep_empty=True))
     return clean.select("contact_id", enc.dummy_map(levels).alias("features"))
 
 
@@ -171,7 +171,7 @@ FROM cat
 DUMMY_ENCODING_SQL = CLEAN_CTE + """
 , lv AS (
 """ + "\nUNION\n".join(
-    f"  SELECT '{c}' AS col, {c} AS level FROM clean WHERE {c} IS NOT NULL AND {c} <> ''" for c in NOMINAL_COLUMNS) + """
+    f"  SELECT '{c}' AS col, {c} AS level FROM clean WHERE {c} IS NOT NULL" for c in NOMINAL_COLUMNS) + """
 ), cells AS (
   SELECT c.contact_id, lv.col || '_' || lv.level AS k,
          CAST(CASE lv.col """ + " ".join(f"WHEN '{c}' THEN c.{c} = lv.level" for c in NOMINAL_COLUMNS) + """

@@ -184,7 +184,9 @@ def refit_best_candidate(spark: SparkSession, base: str, target: str = "aod") ->
     best = srch.best_candidates(srch.cv_summary(loaded.where(F.col("stage") == "cv"))).where(
         F.col("target") == target).first()
     by_id = _all_candidates(spark, base)
-    cand_id = best["candidate_id"] if best and best["candidate_id"] in by_id else min(by_id)
+    if best is None or best["candidate_id"] not in by_id:
+        raise ValueError(f"run {run} has no cross-validated candidate with a value of {target}")
+    cand_id = best["candidate_id"]
     train, test, group_col = search_inputs(spark, base, dataset, info["group"])
     _, privileged = initial_model(train, key, group_col)
     weights, _ = mit.fit_filtered(train, key, group_col, [by_id[cand_id]], privileged)

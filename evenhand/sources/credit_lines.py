@@ -39,7 +39,7 @@ CREDIT_LINE_FIELDS = (
 FIELD_COUNT = len(CREDIT_LINE_FIELDS)
 AGE_RANGE = (18, 100)
 CLASS_VALUES = (1, 2)
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 PARSED_COLUMNS = (["line_id", "batch_name", "line_no"]
                   + [f[0] for f in CREDIT_LINE_FIELDS if f[0] != "classification"] + ["label"])
