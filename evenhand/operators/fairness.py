@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.counting import count_where
 from .metrics import _ratio
 
 GAP_METRICS = ("aod", "eod")
@@ -71,19 +72,20 @@ def removal_side(privileged: DataFrame, rates: DataFrame, by: Sequence[str] = ()
 
 
 def group_rates(df: DataFrame, attributes: Sequence[str], by: Sequence[str] = (),
-                label: str = "label", prediction: str = "prediction") -> DataFrame:
+                label: str = "label", prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """Supports and rates per attribute group; a rate with zero support is null.
 
     Also returns ``rows``, the group's row count, for callers that report it.
+    ``weight`` names a column that tells how many rows each row stands for.
     """
-    long = attribute_groups(df, attributes, [*by, label, prediction])
+    long = attribute_groups(df, attributes, [*by, label, prediction, *([weight] if weight else [])])
     y, p = F.col(label), F.col(prediction)
     agg = long.groupBy(*by, "attribute", "group_value").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(y == 1).alias("positives"),
-        F.count_if(y == 0).alias("negatives"),
-        F.count_if((y == 1) & (p == 1)).alias("_tp"),
-        F.count_if((y == 0) & (p == 1)).alias("_fp"))
+        count_where(F.lit(True), weight).alias("rows"),
+        count_where(y == 1, weight).alias("positives"),
+        count_where(y == 0, weight).alias("negatives"),
+        count_where((y == 1) & (p == 1), weight).alias("_tp"),
+        count_where((y == 0) & (p == 1), weight).alias("_fp"))
     return agg.select(
         *by, "attribute", "group_value", "rows", "positives", "negatives",
         _ratio(F.col("_tp"), F.col("positives")).alias("tpr"),

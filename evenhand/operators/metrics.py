@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.counting import count_where
 from .ranking import quantile_buckets, running_sums
 
 
@@ -26,14 +27,17 @@ def _ratio0(num: Column, den: Column) -> Column:
 
 
 def confusion_counts(df: DataFrame, by: Sequence[str] = (), label: str = "label",
-                     prediction: str = "prediction") -> DataFrame:
-    """tn, fp, fn, tp per ``by`` group. Rows whose label or prediction is not 0/1 are not counted."""
+                     prediction: str = "prediction", weight: str | None = None) -> DataFrame:
+    """tn, fp, fn, tp per ``by`` group. Rows whose label or prediction is not 0/1 are not counted.
+
+    ``weight`` names a column that tells how many rows each row stands for.
+    """
     y, p = F.col(label), F.col(prediction)
     return df.groupBy(*by).agg(
-        F.count_if((y == 0) & (p == 0)).alias("tn"),
-        F.count_if((y == 0) & (p == 1)).alias("fp"),
-        F.count_if((y == 1) & (p == 0)).alias("fn"),
-        F.count_if((y == 1) & (p == 1)).alias("tp"),
+        count_where((y == 0) & (p == 0), weight).alias("tn"),
+        count_where((y == 0) & (p == 1), weight).alias("fp"),
+        count_where((y == 1) & (p == 0), weight).alias("fn"),
+        count_where((y == 1) & (p == 1), weight).alias("tp"),
     )
 
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,8 @@ from .quantiles import grouped_quantiles
 from .split import stratified_folds
 
 SIDES = ("privileged", "unprivileged", "all")
+# Detector settings whose jobs are submitted side by side: each is a chain of jobs with gaps between them.
+SETTINGS_AT_ONCE = 4
 
 
 def detector_scores(points: DataFrame, key: str, detector: str, params: dict, contamination: float,
@@ -95,57 +99,55 @@ def removal_flags(points: DataFrame, key: str, candidates: Sequence[dict], by: S
     """
     by = list(by)
     groups = points.select(key, *by, group_col)
-    cache: dict[str, DataFrame] = {}
-    shares: dict[str, list[float]] = {}
-    for c in candidates:
-        shares.setdefault(setting_key(c), []).append(float(c["contamination"]))
-    removed = None
-    cuts: dict[str, DataFrame] = {}
+    settings: dict[str, list[int]] = {}
     for idx, c in enumerate(candidates):
-        k = setting_key(c)
-        if k not in cache:
-            share = float(np.mean(shares[k]))
-            cache[k] = cut_lineage(detector_scores(points.select(key, *by, "x"), key, c["detector"],
-                                                   c.get("params") or {}, share, by, seed))
-            # Every share of a setting is cut in the same passes over its scores.
-            cuts[k] = cut_lineage(grouped_quantiles(cache[k], by, "anomaly_score",
-                                                    sorted({1.0 - s for s in shares[k]})))
-        cut = cuts[k].where(F.col("q") == F.lit(1.0 - float(c["contamination"]))).select(
-            *by, F.col("value").alias("cut"))
-        if by:
-            scored = cache[k].join(cut, by, "left")
-        else:
-            row = cut.first()
-            scored = cache[k].withColumn("cut", F.lit(None if row is None else row["cut"]).cast("double"))
-        flags = scored.withColumn("is_outlier", F.coalesce(F.col("anomaly_score") > F.col("cut"), F.lit(False)))
-        flagged = flags.where("is_outlier").join(groups, [key, *by])
-        side = on_side(F.col(group_col), c["side"], privileged)
-        if all_flagged:
-            picked = flagged.select(key, *by, F.lit(idx).alias("candidate"), side.alias("on_side"))
-        else:
-            picked = flagged.where(side).select(key, *by, F.lit(idx).alias("candidate"))
-        removed = picked if removed is None else removed.unionByName(picked)
-    return removed
-
-
-def _fold_members(folds: np.ndarray, n_candidates: int, k: int) -> np.ndarray:
-    """rows x (candidates * repeats * k): True where the row is in the model's training folds."""
+        settings.setdefault(setting_key(c), []).append(idx)
+
+    def removals(members: list[int]) -> DataFrame:
+        first = candidates[members[0]]
+        shares = [float(candidates[i]["contamination"]) for i in members]
+        scores = cut_lineage(detector_scores(points.select(key, *by, "x"), key, first["detector"],
+                                             first.get("params") or {}, float(np.mean(shares)), by, seed))
+        # Every share of a setting is cut in the same passes over its scores: one row per fold and share.
+        cuts = grouped_quantiles(scores, by, "anomaly_score", sorted({1.0 - s for s in shares}))
+        options = F.array(*[F.struct(F.lit(i).alias("candidate"), F.lit(1.0 - s).alias("q"),
+                                     on_side(F.col(group_col), candidates[i]["side"], privileged).alias("on_side"))
+                            for i, s in zip(members, shares, strict=True)])
+        flagged = (scores.join(groups, [key, *by])
+                   .select(key, *by, "anomaly_score", F.explode(options).alias("_option"))
+                   .select(key, *by, "anomaly_score", "_option.*")
+                   .join(F.broadcast(cuts), [*by, "q"]).where(F.col("anomaly_score") > F.col("value")))
+        return (flagged.select(key, *by, "candidate", "on_side") if all_flagged
+                else flagged.where("on_side").select(key, *by, "candidate"))
+
+    with ThreadPoolExecutor(SETTINGS_AT_ONCE) as pool:
+        return reduce(DataFrame.unionByName, pool.map(removals, settings.values()))
+
+
+def _fold_members(folds: np.ndarray, n_candidates: int, k: int, whole: bool = False) -> np.ndarray:
+    """rows x (candidates * repeats * k): True where the row is in the model's training folds.
+
+    With ``whole`` each candidate has one more model, trained on every row.
+    """
     n, repeats = folds.shape
-    base = np.ones((n, repeats * k), dtype=bool)
+    base = np.ones((n, repeats * k + whole), dtype=bool)
     for r in range(repeats):
         for f in range(k):
             base[:, r * k + f] = folds[:, r] != f
     return np.tile(base, (1, n_candidates))
 
 
-def _fold_points(train: DataFrame, key: str, group_col: str, k: int, repeats: int, seed: int):
-    """(folds, points): fold assignments, and each row once per fold whose training set holds it."""
-    folds = stratified_folds(train, key, "label", k, repeats, seed)
+def _fold_points(train: DataFrame, key: str, group_col: str, k: int, repeats: int, seed: int, whole: bool = False):
+    """(folds, points): fold assignments, and each row once per fold whose training set holds it.
+
+    With ``whole`` every row also stands in fold ``k`` of the first repeat, which is the full training set.
+    """
+    folds = cut_lineage(stratified_folds(train, key, "label", k, repeats, seed))
+    last = F.when(F.col("repeat") == 0, k).otherwise(k - 1) if whole else F.lit(k - 1)
     points = (folds.join(train.select(key, group_col, F.col("xd").alias("x")), key)
-              .withColumn("model_fold", F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
-                                                             lambda f: f != F.col("fold"))))
+              .withColumn("model_fold", F.explode(F.filter(F.sequence(F.lit(0), last), lambda f: f != F.col("fold"))))
               .select(key, group_col, "x", "repeat", "model_fold"))
-    return folds, points
+    return folds, cut_lineage(points)
 
 
 def removal_report(train: DataFrame, key: str, group_col: str, candidates: Sequence[dict], privileged: dict,
@@ -161,7 +163,6 @@ def removal_report(train: DataFrame, key: str, group_col: str, candidates: Seque
     """
     ids = list(candidate_ids) if candidate_ids is not None else list(range(len(candidates)))
     _, points = _fold_points(train, key, group_col, k, repeats, seed)
-    points = cut_lineage(points)
     flagged = removal_flags(points, key, candidates, ["repeat", "model_fold"], group_col, privileged, seed,
                             all_flagged=True).join(points.select(key, "repeat", "model_fold", group_col),
                                                    [key, "repeat", "model_fold"])
@@ -203,14 +204,27 @@ def fair_grid_search(train: DataFrame, key: str, group_col: str, candidates: Seq
     and ``xd`` (detector features: no label, no sensitive attribute).
     Returns (candidate_id, repeat, fold, metric, value).
     """
+    return search_and_refit(train, key, group_col, candidates, privileged, k, repeats, seed, l2, candidate_ids,
+                            refit=False)[0]
+
+
+def search_and_refit(train: DataFrame, key: str, group_col: str, candidates: Sequence[dict], privileged: dict,
+                     k: int = 5, repeats: int = 1, seed: int = 42, l2: float = 1.0,
+                     candidate_ids: Sequence[int] | None = None, refit: bool = True) -> tuple[DataFrame, np.ndarray]:
+    """``fair_grid_search`` together with every candidate's classifier on all training rows.
+
+    The full training set is one more fold to the detectors and the classifiers, so the refit takes no passes
+    of its own. Returns (search scores, weights with a row per candidate; none without ``refit``).
+    """
     ids = list(candidate_ids) if candidate_ids is not None else list(range(len(candidates)))
-    folds, points = _fold_points(train, key, group_col, k, repeats, seed)
+    folds, points = _fold_points(train, key, group_col, k, repeats, seed, whole=refit)
     folds_wide = folds.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("repeat", "fold"))).alias("_f"))
     rows = train.join(folds_wide, key).withColumn("folds", F.transform("_f", lambda s: s["fold"])).drop("_f")
     rows = cut_lineage(rows)
     removed = removal_flags(points, key, candidates, ["repeat", "model_fold"], group_col, privileged, seed)
-    n_models_per = repeats * k
-    model_id = F.col("candidate") * n_models_per + F.col("repeat") * k + F.col("model_fold")
+    n_models_per = repeats * k + refit
+    turn = F.when(F.col("model_fold") == k, repeats * k).otherwise(F.col("repeat") * k + F.col("model_fold"))
+    model_id = F.col("candidate") * n_models_per + turn
     lists = removed.groupBy(key).agg(F.collect_list(model_id.cast("int")).alias("removed"))
     # Materialised once: every Newton step of the batched fit reads these rows, and recomputing them
     # would rerun every candidate's flags each time.
@@ -219,7 +233,7 @@ def fair_grid_search(train: DataFrame, key: str, group_col: str, candidates: Seq
     n_c = len(candidates)
 
     def member(pdf: pd.DataFrame) -> np.ndarray:
-        mask = _fold_members(np.stack(pdf["folds"].to_numpy()), n_c, k)
+        mask = _fold_members(np.stack(pdf["folds"].to_numpy()), n_c, k, refit)
         for i, gone in enumerate(pdf["removed"]):
             if len(gone):
                 mask[i, np.asarray(gone, dtype=int)] = False
@@ -235,6 +249,7 @@ def fair_grid_search(train: DataFrame, key: str, group_col: str, candidates: Seq
                 continue
             x = np.stack(pdf["x"].to_numpy())
             fold_arr = np.stack(pdf["folds"].to_numpy())
+            label, group = pdf["label"].to_numpy(), pdf[group_col].astype(str).to_numpy()
             out = []
             for r in range(repeats):
                 for f in range(k):
@@ -243,28 +258,31 @@ def fair_grid_search(train: DataFrame, key: str, group_col: str, candidates: Seq
                         continue
                     models = [c * n_models_per + r * k + f for c in range(n_c)]
                     p = learn.logistic_probability(x[sel], w_all[models].T)
-                    pred = (p > 0.5).astype(int)
-                    for c in range(n_c):
-                        out.append(pd.DataFrame({"candidate": c, "repeat": r, "fold": f,
-                                                 "label": pdf["label"].to_numpy()[sel],
-                                                 "group": pdf[group_col].astype(str).to_numpy()[sel],
-                                                 "prediction": pred[:, c]}))
+                    kinds = pd.DataFrame((p > 0.5).astype(int)).groupby([label[sel], group[sel]])
+                    ones = kinds.sum()
+                    for prediction, counts in ((1, ones), (0, ones.rsub(kinds.size(), axis=0))):
+                        long = counts.rename_axis(index=["label", "group"], columns="candidate").stack()
+                        out.append(long.rename("n").reset_index().assign(repeat=r, fold=f, prediction=prediction))
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    preds = rows.select("x", "label", group_col, "folds").mapInPandas(
-        validate, "candidate int, repeat int, fold int, label int, group string, prediction int")
-    preds = cut_lineage(preds)
-    return candidate_scores(preds, ["candidate", "repeat", "fold"]).withColumn(
+    # Counts per batch, not a row per input row and candidate.
+    counts = cut_lineage(rows.select("x", "label", group_col, "folds").mapInPandas(
+        validate, "candidate int, repeat int, fold int, label int, group string, prediction int, n long"))
+    scores = candidate_scores(counts, ["candidate", "repeat", "fold"], "n").withColumn(
         "candidate_id", F.element_at(F.array(*[F.lit(int(i)) for i in ids]), F.col("candidate") + 1)).select(
         "candidate_id", "repeat", "fold", "metric", "value")
+    return scores, weights[repeats * k::n_models_per] if refit else weights[:0]
 
 
-def candidate_scores(preds: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Long (by..., metric, value) with aod, eod, tpr_diff, fpr_diff and f1_macro per group of rows."""
+def candidate_scores(preds: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Long (by..., metric, value) with aod, eod, tpr_diff, fpr_diff and f1_macro per group of rows.
+
+    ``weight`` names a column that tells how many rows each row stands for.
+    """
     by = list(by)
-    gaps = fair.fairness_gaps(fair.group_rates(preds, ["group"], by=by), by=by)
-    f1 = met.macro_f1_from_counts(met.confusion_counts(preds, by), by)
+    gaps = fair.fairness_gaps(fair.group_rates(preds, ["group"], by=by, weight=weight), by=by)
+    f1 = met.macro_f1_from_counts(met.confusion_counts(preds, by, weight=weight), by)
     joined = gaps.join(f1, by)
     return joined.select(*by, F.explode(F.array(
         *[F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value"))

@@ -38,12 +38,17 @@ NEVER_DROPPED = ("app_id", "classification", "status_sex")
 DEFAULT_MAX_NULL_PCT = 0.2
 
 
-def _current(spark: SparkSession, base: str) -> DataFrame:
-    return apps.current_applications(read_table(spark, base, "loan_applications"))
+def _current(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Current applications with the named columns (all if none is named); the scan reads no others."""
+    rows = read_table(spark, base, "loan_applications")
+    if columns:
+        rows = rows.select(*dict.fromkeys(("app_id", "version", "updated_at", *columns)))
+    return apps.current_applications(rows)
 
 
-def _labelled(spark: SparkSession, base: str) -> DataFrame:
-    return apps.labelled_applications(_current(spark, base), keep_all_columns=True)
+def _labelled(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    return apps.labelled_applications(_current(spark, base, "classification", "status_sex", *columns),
+                                      keep_all_columns=True)
 
 
 def current_applications(spark: SparkSession, base: str) -> DataFrame:
@@ -55,12 +60,12 @@ def current_applications(spark: SparkSession, base: str) -> DataFrame:
 
 def labelled_applications(spark: SparkSession, base: str) -> DataFrame:
     """Current applications with a risk label and a status/sex value."""
-    return apps.labelled_applications(_current(spark, base))
+    return apps.labelled_applications(_current(spark, base, "classification", "status_sex"))
 
 
 def application_labels(spark: SparkSession, base: str) -> DataFrame:
     """Risk class mapped to the favourable-outcome label (1 good, 0 bad)."""
-    return apps.application_labels(_current(spark, base))
+    return apps.application_labels(_current(spark, base, "classification"))
 
 
 def numeric_string_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -81,7 +86,7 @@ def sparse_columns(spark: SparkSession, base: str,
 
 def affix_number_parse(spark: SparkSession, base: str) -> DataFrame:
     """Coded or typed fields read as numbers, and whether each column parses completely."""
-    cur = _current(spark, base)
+    cur = _current(spark, base, *CODE_PREFIXES)
     cols = list(CODE_PREFIXES)
     wide = cur.select("app_id", *[F.struct(
         F.col(c).alias("raw_value"),
@@ -98,7 +103,7 @@ def affix_number_parse(spark: SparkSession, base: str) -> DataFrame:
 
 def ordinal_encoding(spark: SparkSession, base: str) -> DataFrame:
     """Checking and savings codes as positions in their declared orders (-1 if unknown)."""
-    cur = _current(spark, base)
+    cur = _current(spark, base, "checking_status", "savings")
     return cur.select("app_id",
                       ordinal_position(norm_code("checking_status"), CHECKING_ORDER).alias("checking_code"),
                       ordinal_position(norm_code("savings"), SAVINGS_ORDER).alias("savings_code"))
@@ -106,12 +111,12 @@ def ordinal_encoding(spark: SparkSession, base: str) -> DataFrame:
 
 def onehot_levels(spark: SparkSession, base: str) -> DataFrame:
     """Sorted one-hot levels of the nominal attributes; binary columns keep only the second."""
-    return enc.level_table(_current(spark, base), NOMINAL_COLUMNS, normalise=norm_code)
+    return enc.level_table(_current(spark, base, *NOMINAL_COLUMNS), NOMINAL_COLUMNS, normalise=norm_code)
 
 
 def onehot_decode(spark: SparkSession, base: str) -> DataFrame:
     """Indicators for purpose and telephone, decoded back to the group value."""
-    cur = _current(spark, base)
+    cur = _current(spark, base, "purpose", "telephone")
     levels = enc.collect_levels(enc.level_table(cur, ["purpose", "telephone"], normalise=norm_code))
     hot = cur.select("app_id", *enc.onehot_columns(levels, normalise=norm_code))
     return hot.select("app_id",
@@ -119,13 +124,9 @@ def onehot_decode(spark: SparkSession, base: str) -> DataFrame:
                       enc.decode_onehot("telephone", levels.get("telephone", [])).alias("telephone_decoded"))
 
 
-def _status_label_groups(spark: SparkSession, base: str) -> DataFrame:
-    return _labelled(spark, base)
-
-
 def group_mean_impute(spark: SparkSession, base: str) -> DataFrame:
     """Missing durations filled with the (status/sex, class) group mean, else the overall mean."""
-    rows = _status_label_groups(spark, base).select(
+    rows = _labelled(spark, base, "duration_months").select(
         "app_id", "status_sex", "classification", F.col("duration_months").cast("double").alias("duration"))
     out = imp.impute_by_group(rows, ["status_sex", "classification"], "duration", "mean",
                               out="duration_filled", indicator="_imp")
@@ -134,7 +135,7 @@ def group_mean_impute(spark: SparkSession, base: str) -> DataFrame:
 
 def group_median_impute(spark: SparkSession, base: str) -> DataFrame:
     """Missing or unreadable amounts filled with the group median, else the overall median."""
-    rows = _status_label_groups(spark, base).select(
+    rows = _labelled(spark, base, "credit_amount").select(
         "app_id", "status_sex", "classification", parse_decimal_string("credit_amount").alias("amount"))
     out = imp.impute_by_group(rows, ["status_sex", "classification"], "amount", "median",
                               out="amount_filled")
@@ -143,7 +144,7 @@ def group_median_impute(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_group_median(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median amount per (status/sex, class) group, for inputs too large for exact ones."""
-    rows = _status_label_groups(spark, base).select(
+    rows = _labelled(spark, base, "credit_amount").select(
         "status_sex", "classification", parse_decimal_string("credit_amount").alias("amount"))
     return rows.groupBy("status_sex", "classification").agg(
         F.count("amount").alias("n"),
@@ -152,7 +153,7 @@ def approx_group_median(spark: SparkSession, base: str, accuracy: int = 10_000)
 
 def group_mode_impute(spark: SparkSession, base: str) -> DataFrame:
     """Missing savings codes filled with the group's most frequent code, else the overall one."""
-    rows = _status_label_groups(spark, base).select(
+    rows = _labelled(spark, base, "savings").select(
         "app_id", "status_sex", "classification", norm_code("savings").alias("savings"))
     out = imp.impute_by_group(rows, ["status_sex", "classification"], "savings", "mode",
                               out="savings_filled")
@@ -161,7 +162,7 @@ def group_mode_impute(spark: SparkSession, base: str) -> DataFrame:
 
 def global_fallback_impute(spark: SparkSession, base: str) -> DataFrame:
     """Missing ages filled by (partner, purpose) group mean, else the overall mean, with the source."""
-    rows = _current(spark, base).select(
+    rows = _current(spark, base, "partner_id", "purpose", "age").select(
         "app_id", "partner_id", norm_code("purpose").alias("purpose"), F.col("age").cast("double").alias("age"))
     out = imp.impute_by_group(rows, ["partner_id", "purpose"], "age", "mean",
                               out="age_filled", source="source")
@@ -170,13 +171,13 @@ def global_fallback_impute(spark: SparkSession, base: str) -> DataFrame:
 
 def impute_indicators(spark: SparkSession, base: str) -> DataFrame:
     """Per current application, which of six attributes were missing (always all six columns)."""
-    return imp.missing_indicators(_current(spark, base), INDICATOR_COLUMNS, ["app_id"])
+    return imp.missing_indicators(_current(spark, base, *INDICATOR_COLUMNS), INDICATOR_COLUMNS, ["app_id"])
 
 
 def train_test_split(spark: SparkSession, base: str, test_size: float = 0.2,
                      seed: int = spl.SPLIT_SEED) -> DataFrame:
     """Labelled applications split with exact stratum quotas, and the stratification used."""
-    lab = apps.labelled_applications(_current(spark, base))
+    lab = apps.labelled_applications(_current(spark, base, "classification", "status_sex"))
     out = spl.stratified_split(lab, "app_id", "classification", "status_sex", test_size, seed)
     return out.select("app_id", "split", "stratify_mode")
 
@@ -184,7 +185,7 @@ def train_test_split(spark: SparkSession, base: str, test_size: float = 0.2,
 def stratified_folds(spark: SparkSession, base: str, k: int = 5, repeats: int = 2,
                      seed: int = spl.FOLD_SEED) -> DataFrame:
     """Repeated label-stratified fold numbers of the labelled applications."""
-    lab = apps.labelled_applications(_current(spark, base))
+    lab = apps.labelled_applications(_current(spark, base, "classification", "status_sex"))
     return spl.stratified_folds(lab, "app_id", "classification", k, repeats, seed).select(
         "app_id", "repeat", "fold")
 

@@ -10,6 +10,9 @@ the same passes over the rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -221,14 +224,32 @@ def evaluate_top_candidates(spark: SparkSession, base: str, aod_max: float = 0.2
                        id_of.cast("long").alias("candidate_id"), "eod", "aod", "f1_macro", "tpr_diff", "fpr_diff")
 
 
-def _attribute_gaps(spark: SparkSession, base: str, dataset: str) -> DataFrame:
-    """Per sensitive attribute: its own split, preparation and model; the test-row gaps."""
-    info = md.DATASETS[dataset]
+class PreparedModel(NamedTuple):
+    """Rows split and prepared for one sensitive attribute, and the unmitigated model of the training rows."""
+
+    train: DataFrame
+    test: DataFrame
+    group_col: str
+    weights: np.ndarray
+
+
+def _prepared_model(spark: SparkSession, base: str, dataset: str, attribute: str) -> PreparedModel:
+    train, test, group_col = search_inputs(spark, base, dataset, attribute)
+    return PreparedModel(train, test, group_col, learn.fit_logistic_many(train, 1, _all_true(1)))
+
+
+def _prepared_models(spark: SparkSession, base: str, dataset: str) -> dict[str, PreparedModel]:
+    """One per sensitive attribute; their jobs are submitted side by side."""
+    attributes = md.DATASETS[dataset]["spec"].sensitive
+    with ThreadPoolExecutor(len(attributes)) as pool:
+        return dict(zip(attributes, pool.map(lambda a: _prepared_model(spark, base, dataset, a), attributes), strict=True))
+
+
+def _attribute_gaps(models: dict[str, PreparedModel], key: str) -> DataFrame:
+    """The test-row gaps of each sensitive attribute's model."""
     out = None
-    for attr in info["spec"].sensitive:
-        train, test, group_col = search_inputs(spark, base, dataset, attr)
-        weights = learn.fit_logistic_many(train, 1, _all_true(1))
-        preds = _predictions(test, weights, info["spec"].key, group_col)
+    for attr, model in models.items():
+        preds = _predictions(model.test, model.weights, key, model.group_col)
         gaps = fair.fairness_gaps(fair.group_rates(preds, ["group"]))
         row = gaps.select(F.lit(attr).alias("attribute"), "groups", "aod", "eod")
         out = row if out is None else out.unionByName(row)
@@ -237,7 +258,7 @@ def _attribute_gaps(spark: SparkSession, base: str, dataset: str) -> DataFrame:
 
 def most_biased_attribute(spark: SparkSession, base: str, metric: str = "aod") -> DataFrame:
     """Each credit sensitive attribute's test-row gaps, and which one is the most biased."""
-    gaps = cut_lineage(_attribute_gaps(spark, base, "credit"))
+    gaps = cut_lineage(_attribute_gaps(_prepared_models(spark, base, "credit"), md.CREDIT_SPEC.key))
     top = gaps.orderBy(F.col(metric).desc(), F.col("attribute").asc()).first()["attribute"]
     return gaps.withColumn("most_biased", F.col("attribute") == F.lit(top))
 
@@ -261,15 +282,13 @@ def _baseline_rows(spark: SparkSession, base: str, dataset: str, group: str) ->
     return shaped.where(F.col("split") == "train"), shaped.where(F.col("split") == "test"), group_col
 
 
-def _comparison(spark: SparkSession, base: str, dataset: str, group: str) -> DataFrame:
+def _comparison(spark: SparkSession, base: str, dataset: str, group: str, model: PreparedModel) -> DataFrame:
     """(metric, base, initial): baseline and preprocessed models on the held-out rows."""
     key = md.DATASETS[dataset]["spec"].key
     b_train, b_test, b_group = _baseline_rows(spark, base, dataset, group)
     w_base = learn.fit_logistic_many(b_train, 1, _all_true(1))
     base_scores = report_metrics(_predictions(b_test, w_base, key, b_group), ["model"])
-    train, test, group_col = search_inputs(spark, base, dataset, group)
-    w_init = learn.fit_logistic_many(train, 1, _all_true(1))
-    init_scores = report_metrics(_predictions(test, w_init, key, group_col), ["model"])
+    init_scores = report_metrics(_predictions(model.test, model.weights, key, model.group_col), ["model"])
     return base_scores.select("metric", F.col("value").alias("base")).join(
         init_scores.select("metric", F.col("value").alias("initial")), "metric")
 
@@ -277,9 +296,9 @@ def _comparison(spark: SparkSession, base: str, dataset: str, group: str) -> Dat
 def preprocessing_impact(spark: SparkSession, base: str) -> DataFrame:
     """Baseline against preprocessed model per dataset and attribute on the nine report metrics."""
     out = None
-    for dataset, info in md.DATASETS.items():
-        for attr in info["spec"].sensitive:
-            part = _comparison(spark, base, dataset, attr).select(
+    for dataset in md.DATASETS:
+        for attr, model in _prepared_models(spark, base, dataset).items():
+            part = _comparison(spark, base, dataset, attr, model).select(
                 F.lit(dataset).alias("dataset"), F.lit(attr).alias("attribute"), "metric", "base", "initial")
             out = part if out is None else out.unionByName(part)
     return out
@@ -297,27 +316,27 @@ def mitigation_report(spark: SparkSession, base: str, dataset: str, folds: int =
     """
     info = md.DATASETS[dataset]
     key = info["spec"].key
-    gaps = _attribute_gaps(spark, base, dataset)
+    models = _prepared_models(spark, base, dataset)
+    gaps = _attribute_gaps(models, key)
     attribute = gaps.orderBy(F.col("aod").desc(), F.col("attribute").asc()).first()["attribute"]
-    train, test, group_col = search_inputs(spark, base, dataset, attribute)
-    weights0, privileged = initial_model(train, key, group_col)
+    train, test, group_col, weights0 = models[attribute]
     preds0 = _predictions(train, weights0, key, group_col)
+    privileged = mit.privileged_values(preds0, "group")
     rates = fair.selection_rates(preds0, ["group"])
     side = fair.removal_side(fair.privileged_groups(rates), rates).first()["side"]
     grid = "default_priv" if side == "privileged" else "default"
     cands = load_candidates(spark, base, grid)
-    cv = cut_lineage(mit.fair_grid_search(train, key, group_col, cands, privileged, k=folds,
-                                          candidate_ids=[c["candidate_id"] for c in cands]))
+    cv, weights = mit.search_and_refit(train, key, group_col, cands, privileged, k=folds,
+                                       candidate_ids=[c["candidate_id"] for c in cands])
     summary = srch.cv_summary(cv.withColumn("run_id", F.lit(0)))
     best_id = srch.best_candidates(summary).where(F.col("target") == "aod").first()["candidate_id"]
-    weights, _ = mit.fit_filtered(train, key, group_col, cands, privileged)
     per_cand = cut_lineage(report_metrics(_predictions(test, weights, key, group_col), ["model"]))
     ids = F.element_at(F.array(*[F.lit(int(c["candidate_id"])) for c in cands]), F.col("model") + 1)
     per_cand = per_cand.withColumn("candidate_id", ids)
     wide = per_cand.groupBy("candidate_id").pivot("metric", ["aod", "f1_macro"]).agg(F.first("value"))
     test_best = wide.orderBy(F.col("aod").asc_nulls_last(), F.col("f1_macro").desc_nulls_last(),
                              F.col("candidate_id")).first()["candidate_id"]
-    comparison = _comparison(spark, base, dataset, attribute)
+    comparison = _comparison(spark, base, dataset, attribute, models[attribute])
     cv_best = per_cand.where(F.col("candidate_id") == best_id).select("metric", F.col("value").alias("cv_best"))
     t_best = per_cand.where(F.col("candidate_id") == test_best).select("metric", F.col("value").alias("test_best"))
     favoured = sorted(g for g, p in privileged.items() if p)

@@ -74,7 +74,10 @@ MISSING_NUMBER = -1.0
 
 def credit_model_rows(spark: SparkSession, base: str) -> DataFrame:
     """Labelled current applications with normalised codes and a 0/1 favourable label."""
-    cur = apps.current_applications(read_table(spark, base, "loan_applications"))
+    spec = CREDIT_SPEC
+    columns = dict.fromkeys([spec.key, "version", "updated_at", "classification", *spec.sensitive, *spec.continuous,
+                             *spec.ordinal, *spec.nominal])
+    cur = apps.current_applications(read_table(spark, base, "loan_applications").select(*columns))
     lab = apps.labelled_applications(cur, keep_all_columns=True)
     lab = lab.select(*[norm_code(c).alias(c) if c in CREDIT_CODES else F.col(c) for c in lab.columns])
     label = F.when(F.col("classification") == 1, 1).when(F.col("classification") == 2, 0)

@@ -26,7 +26,7 @@ def current_rows(df: DataFrame, key: str = "app_id",
                  order: tuple[str, ...] = ("version", "updated_at")) -> DataFrame:
     """One row per key: the greatest ``order`` tuple wins.
 
-    Written as a hash aggregate with ``max_by`` rather than a window, so every
+    Written as an aggregate with ``max_by`` rather than a window, so every
     map task pre-aggregates its rows and a key holding a large share of the
     input is collapsed before the shuffle. Ties on the order tuple are copies,
     so the choice among them does not matter.
