@@ -75,3 +75,12 @@ def test_folds_balanced(spark):
     assert sizes and all(r["hi"] - r["lo"] <= 1 for r in sizes)
     per_row = folds.groupBy("app_id").count().agg(F.min("count"), F.max("count")).first()
     assert tuple(per_row) == (2, 2)
+
+
+def test_label_job_scans_only_its_columns(spark, capsys):
+    ap.application_labels(spark, data_dir("sf0.001")).explain("formatted")
+    schemas = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert schemas
+    for schema in schemas:
+        assert "classification" in schema
+        assert "remarks" not in schema and "purpose" not in schema

@@ -199,3 +199,30 @@ def test_removal_report_counts_match_a_direct_count(spark):
             assert r["removed_unprivileged"] == 0
         if r["side"] == "unprivileged":
             assert r["removed_privileged"] == 0
+
+
+def test_refit_within_the_search_trains_on_all_rows_but_the_removed(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(150, 3))
+    # Made-up training rows of one unprivileged group.
+    rows = [(i, int(v[0] + rng.normal() > 0), "q", [float(t) for t in v], [float(t) for t in v[1:]]) for i, v in enumerate(x)]
+    train = spark.createDataFrame(rows, "k long, label int, grp string, x array<double>, xd array<double>")
+    cands = [{"detector": "robust_cov", "params": {}, "contamination": 0.2, "side": side} for side in ("privileged", "all")]
+    scores, weights = mit.search_and_refit(train, "k", "grp", cands, {"q": False}, k=3)
+    plain = learn.fit_logistic_many(train, 1, lambda pdf: np.ones((len(pdf), 1), dtype=bool))
+    assert weights.shape == (2, 4)
+    assert np.allclose(weights[0], plain[0], atol=1e-6)     # no row is on the privileged side
+    assert not np.allclose(weights[1], plain[0], atol=1e-3)
+    assert scores.select("candidate_id", "fold").distinct().count() == 2 * 3
+
+
+def test_weighted_rows_count_as_often_as_they_stand_for(spark):
+    # Made-up prediction rows, each standing for n rows.
+    counted = spark.createDataFrame([(1, 1, "p", 3), (1, 0, "p", 1), (0, 1, "q", 2), (0, 0, "p", 4), (1, 1, "q", 5)],
+                                    "label int, prediction int, group string, n long")
+    expanded = counted.withColumn("_", F.explode(F.sequence(F.lit(1), F.col("n")))).drop("_", "n")
+    a = {(r["m"], r["value"]) for r in mit.candidate_scores(counted.withColumn("c", F.lit(0)), ["c"], "n")
+         .withColumnRenamed("metric", "m").collect()}
+    b = {(r["m"], r["value"]) for r in mit.candidate_scores(expanded.withColumn("c", F.lit(0)), ["c"])
+         .withColumnRenamed("metric", "m").collect()}
+    assert a == b and len(a) == 5
