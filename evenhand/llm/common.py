@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Most words whose names one Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xBF58476D1CE4E5B9)
@@ -77,10 +77,15 @@ def with_small(df: DataFrame, small: DataFrame, on: Sequence[str], how: str = "l
     return df.join(F.broadcast(small) if few else small, list(on), how)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_col: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each slice holds about ``most_bytes`` of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str | Callable[[pa.RecordBatch], pa.Array],
+           most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each slice holds about ``most_bytes`` of text, or one longer text.
+
+    ``text`` names the text column, or finds it in a batch.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
+        texts = batch.column(text) if isinstance(text, str) else text(batch)
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // most_bytes
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, end in zip(edges, edges[1:], strict=False):

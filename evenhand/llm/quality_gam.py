@@ -149,19 +149,20 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, bins: int = 64,
     return model
 
 
-def _map_features(model: AdditiveModel | None):
+def _map_features(model: AdditiveModel | None, text_at: int):
+    """``text_at`` is the text's place in the row. It is read there, so each text travels to Python once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = np.stack([text_features(t) for t in batch.column("text").to_pylist()])
+        for batch in slices(batches, lambda b: b.column(0).field(text_at)):
+            found = np.stack([text_features(t) for t in batch.column(0).field(text_at).to_pylist()])
             value = pa.array(list(found), pa.list_(pa.float32())) if model is None else pa.array(model.score(found))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), value], names=["row", "value"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), value], names=["row", "value"])
     return run
 
 
 def _with_value(docs: DataFrame, row_cols: list[str], text_col: str, model: AdditiveModel | None) -> DataFrame:
-    rows = docs.select(F.struct(*row_cols).alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(*row_cols).alias("row"))
     kind = ArrayType(FloatType()) if model is None else DoubleType()
-    return rows.mapInArrow(_map_features(model), StructType([rows.schema["row"]]).add("value", kind))
+    return rows.mapInArrow(_map_features(model, row_cols.index(text_col)), StructType([rows.schema["row"]]).add("value", kind))
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -176,7 +177,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
               .select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(most_rows))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
-    rows = _with_value(texts, ["_id", "_label"], "_text", None).select("row.*", "value").toPandas()
+    rows = _with_value(texts, ["_id", "_label", "_text"], "_text", None).select("row._id", "row._label", "value").toPandas()
     rows = rows.sort_values(["_id", "_label"], kind="stable")
     features = np.stack(rows["value"]) if len(rows) else np.zeros((0, len(FEATURES)), np.float32)
     return fit_additive_model(features.astype(np.float64), rows["_label"].to_numpy(float))
