@@ -12,11 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A fitted encoder refuses columns with more levels than this: they are not
-# categorical and would turn into very wide rows.
-MAX_LEVELS = 10_000
-
-
 def level_table(df: DataFrame, columns: Sequence[str], drop_binary_first: bool = True,
                 normalise=None, keep_empty: bool = False) -> DataFrame:
     """(column_name, level, output_name, position) for the sorted levels of each column.
@@ -42,11 +37,9 @@ def level_table(df: DataFrame, columns: Sequence[str], drop_binary_first: bool =
                          position.cast("int").alias("position"))
 
 
-def collect_levels(levels: DataFrame, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Fitted levels per column, in position order (a small, bounded table)."""
-    rows = levels.select("column_name", "level", "position").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} one-hot levels; these columns are not categorical")
+def collect_levels(levels: DataFrame) -> dict[str, list[str]]:
+    """Fitted levels per column, in position order, for encoders that turn each level into a column."""
+    rows = levels.select("column_name", "level", "position").collect()
     out: dict[str, list[tuple[int, str]]] = {}
     for r in rows:
         out.setdefault(r["column_name"], []).append((r["position"], r["level"]))
@@ -72,15 +65,17 @@ def decode_onehot(attribute: str, levels: Sequence[str]) -> Column:
     return expr
 
 
-def dummy_map(levels: Mapping[str, Sequence[str]]) -> Column:
-    """A map ``<col>_<level> -> 0/1`` over every fitted level of every column."""
-    parts = []
-    for c, lvls in levels.items():
-        for lv in lvls:
-            parts += [F.lit(f"{c}_{lv}"), F.coalesce((F.col(c) == F.lit(lv)).cast("int"), F.lit(0))]
-    if not parts:
-        return F.create_map().cast("map<string,int>")
-    return F.create_map(*parts)
+def with_dummy_map(df: DataFrame, levels: DataFrame, columns: Sequence[str], out: str = "features") -> DataFrame:
+    """``df`` with ``out``, a map ``<col>_<level> -> 0/1`` over every fitted level of every column.
+
+    The levels stay a value of the query (a scalar subquery), so their number does not lengthen the plan.
+    """
+    fitted = levels.agg(F.sort_array(F.collect_list(F.struct("column_name", "position", "level", "output_name")))).scalar()
+    values = F.create_map(*[x for c in columns for x in (F.lit(c), F.col(c).cast("string"))])
+    indicators = F.map_from_arrays(
+        F.transform("_fitted", lambda v: v["output_name"]),
+        F.transform("_fitted", lambda v: F.coalesce((values[v["column_name"]] == v["level"]).cast("int"), F.lit(0))))
+    return df.withColumn("_fitted", fitted).withColumn(out, indicators).drop("_fitted")
 
 
 def fit_minmax(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:

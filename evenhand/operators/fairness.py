@@ -92,6 +92,12 @@ def group_rates(df: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()
         _ratio(F.col("_fp"), F.col("negatives")).alias("fpr"))
 
 
+def rates_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rates that ``fairness_gaps`` reads, from rows, positives, negatives, tp and fp per group of one attribute."""
+    return counts.select(*by, F.lit("group").alias("attribute"), "rows", _ratio(F.col("tp"), F.col("positives")).alias("tpr"),
+                         _ratio(F.col("fp"), F.col("negatives")).alias("fpr"))
+
+
 def _gap(c: Column) -> Column:
     return F.coalesce(F.max(c) - F.min(c), F.lit(0.0))
 

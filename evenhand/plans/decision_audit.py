@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..operators import fairness as fair
 from ..operators import metrics as met
+from ..operators.bootstrap import COUNTS, aod_intervals
+from ..session import cut_lineage
 from ..sources.decisions import decision_age_bins as _age_bins
 from ..sources.decisions import decision_audit_rows as _audit_rows
 from ..sources.decisions import distinct_decisions
@@ -142,6 +144,46 @@ def partner_selection_rates(spark: SparkSession, base: str) -> DataFrame:
         "all_partners_rate", "rate_diff", "group_share", "partner_rate_gap")
 
 
+def channel_fairness(spark: SparkSession, base: str) -> DataFrame:
+    """Status/sex gaps of each channel's decisions, of all decisions, and of all decisions without the channel.
+
+    A channel carries the overall gap when the gap shrinks without it. The decisions are counted once per channel
+    and group; the rest works on that small table, where "without" is the total minus the channel's own counts.
+    """
+    audit = _audit(spark, base, "channel", "label", "prediction", "status_sex").where(F.col("status_sex").isNotNull())
+    y, p = F.col("label") == 1, F.col("prediction") == 1
+    own = cut_lineage(audit.groupBy("channel", "status_sex").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(y).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"),
+        F.count_if(y & p).alias("tp"), F.count_if((F.col("label") == 0) & p).alias("fp")))
+    total = own.groupBy("status_sex").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    channels = own.agg(F.collect_set("channel").alias("channels")).scalar()
+    spread = total.select("*", F.explode(channels).alias("channel")).alias("t").join(
+        own.alias("o"), ["channel", "status_sex"], "left")
+    rest = spread.select("channel", *[(F.col(f"t.{c}") - F.coalesce(f"o.{c}", F.lit(0))).alias(c) for c in COUNTS]).where("rows > 0")
+
+    def gaps(counts: DataFrame, by: list[str]) -> DataFrame:
+        return fair.fairness_gaps(fair.rates_of_counts(counts, by), by)
+
+    overall = gaps(total, [])
+    without = gaps(rest, ["channel"]).select("channel", F.col("aod").alias("aod_without"), F.col("eod").alias("eod_without"))
+    return gaps(own, ["channel"]).join(without, "channel", "left").select(
+        "channel", "rows", "groups", "aod", "eod", overall.select("aod").scalar().alias("overall_aod"),
+        overall.select("eod").scalar().alias("overall_eod"), "aod_without", "eod_without")
+
+
+def fairness_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Each model's status/sex AOD with a 95 percent bootstrap interval over its applications.
+
+    Decisions on one application are not independent, so a resample takes all of them or none.
+    """
+    audit = _audit(spark, base, "model_id", "app_id", "label", "prediction", "status_sex").where(F.col("status_sex").isNotNull())
+    gaps = fair.fairness_gaps(fair.group_rates(audit, ["status_sex"], by=["model_id"]), by=["model_id"])
+    applications = audit.groupBy("model_id").agg(F.count_distinct("app_id").alias("applications"))
+    return applications.join(gaps.select("model_id", "aod"), "model_id").join(
+        aod_intervals(audit, "model_id", "app_id", "status_sex"), "model_id").select(
+        "model_id", "applications", "aod", "lower", "upper")
+
+
 def decision_rate_drift(spark: SparkSession, base: str) -> DataFrame:
     """Monthly approval rate of each audited group per model, with the change from its previous month.
 
@@ -530,6 +572,30 @@ SELECT r.partner_id, p.partner_name, status_sex, n, approvals, selection_rate, a
 FROM r LEFT JOIN partners p ON p.partner_id = r.partner_id
 """
 
+CHANNEL_FAIRNESS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM decisions),
+a AS (SELECT channel, upper(trim(status_sex)) AS s, outcome AS label, decision AS p
+      FROM d WHERE outcome IS NOT NULL AND status_sex IS NOT NULL),
+c AS (SELECT DISTINCT channel FROM a),
+scoped AS (
+  SELECT channel, 'own' AS scope, s, label, p FROM a
+  UNION ALL SELECT c.channel, 'all', s, label, p FROM c, a
+  UNION ALL SELECT c.channel, 'rest', s, label, p FROM c JOIN a ON a.channel <> c.channel),
+g AS (
+  SELECT channel, scope, s, count(*) AS n,
+         coalesce(avg(p) FILTER (WHERE label = 1), 0) AS tpr, coalesce(avg(p) FILTER (WHERE label = 0), 0) AS fpr
+  FROM scoped GROUP BY channel, scope, s),
+gaps AS (
+  SELECT channel, scope, sum(n)::BIGINT AS n, count(*)::INTEGER AS k,
+         (max(tpr) - min(tpr) + max(fpr) - min(fpr)) / 2 AS aod, greatest(max(tpr) - min(tpr), max(fpr) - min(fpr)) AS eod
+  FROM g GROUP BY channel, scope)
+SELECT o.channel, o.n AS rows, o.k AS groups, o.aod, o.eod, t.aod AS overall_aod, t.eod AS overall_eod,
+       r.aod AS aod_without, r.eod AS eod_without
+FROM gaps o JOIN gaps t ON t.channel = o.channel AND t.scope = 'all'
+LEFT JOIN gaps r ON r.channel = o.channel AND r.scope = 'rest'
+WHERE o.scope = 'own'
+"""
+
 DECISION_RATE_DRIFT_SQL = AUDIT_ROWS_CTE + """
 , m AS (
   SELECT model_id, attribute, group_value, month, count(*)::BIGINT AS n,

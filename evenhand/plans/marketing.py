@@ -59,8 +59,8 @@ def column_roles(spark: SparkSession, base: str) -> DataFrame:
 def dummy_encoding(spark: SparkSession, base: str) -> DataFrame:
     """Baseline one-hot map of the nominal attributes, every level of the whole table kept."""
     clean = _clean(spark, base)
-    levels = enc.collect_levels(enc.level_table(clean, NOMINAL_COLUMNS, drop_binary_first=False, keep_empty=True))
-    return clean.select("contact_id", enc.dummy_map(levels).alias("features"))
+    levels = enc.level_table(clean, NOMINAL_COLUMNS, drop_binary_first=False, keep_empty=True)
+    return enc.with_dummy_map(clean, levels, NOMINAL_COLUMNS).select("contact_id", "features")
 
 
 def minmax_scale(spark: SparkSession, base: str) -> DataFrame:

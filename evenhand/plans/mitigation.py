@@ -10,6 +10,7 @@ the same passes over the rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -38,14 +39,17 @@ def _all_true(n_models: int):
     return lambda pdf: np.ones((len(pdf), n_models), dtype=bool)
 
 
-def search_inputs(spark: SparkSession, base: str, dataset: str, group: str):
-    """(train, test, group column): prepared rows with classifier (x) and detector (xd) features."""
+def search_inputs(spark: SparkSession, base: str, dataset: str, group: str, show_attribute: bool = False):
+    """(train, test, group column): prepared rows with classifier (x) and detector (xd) features.
+
+    The detector sees the sensitive attributes only with ``show_attribute``; the classifier always does.
+    """
     info = md.DATASETS[dataset]
     spec = info["spec"]
     model, train, test = md.prepared_split(spark, base, dataset, group)
     names = model.feature_names
     hidden = {n for n in names for s in spec.sensitive if n == s or n.startswith(f"{s}_")}
-    kept = [n for n in names if n not in hidden]
+    kept = [n for n in names if show_attribute or n not in hidden]
     group_col = f"group_{group}"
 
     def shape(df: DataFrame) -> DataFrame:
@@ -148,10 +152,14 @@ def detector_agreement(spark: SparkSession, base: str, dataset: str = "credit",
     return flag_agreement(scores, key, detectors, all_shares)
 
 
-def outlier_filtered_classifier(spark: SparkSession, base: str, candidate_id: int = 0) -> DataFrame:
-    """Remove one candidate's flagged training rows on its side, train, and measure on test rows."""
+def outlier_filtered_classifier(spark: SparkSession, base: str, candidate_id: int = 0,
+                                show_attribute: bool = False) -> DataFrame:
+    """Remove one candidate's flagged training rows on its side, train, and measure on test rows.
+
+    ``show_attribute`` lets the detector see the sensitive attributes.
+    """
     key = "app_id"
-    train, test, group_col = search_inputs(spark, base, "credit", "status_sex")
+    train, test, group_col = search_inputs(spark, base, "credit", "status_sex", show_attribute)
     _, privileged = initial_model(train, key, group_col)
     cand = [c for i, c in _all_candidates(spark, base).items() if i == candidate_id]
     weights, removed = mit.fit_filtered(train, key, group_col, cand, privileged)
@@ -164,64 +172,67 @@ def outlier_filtered_classifier(spark: SparkSession, base: str, candidate_id: in
                          F.lit(train.count()).cast("long").alias("train_rows"), *METRICS)
 
 
-def _latest_run(spark: SparkSession, base: str):
-    """The most recent logged search run (largest run_id), its rows and its dataset."""
+def _logged_searches(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """(cross-validation summary of every logged search run, each run's dataset)."""
     loaded = load_search_scores(read_table(spark, base, "search_scores"))
-    row = loaded.groupBy("run_id").agg(F.mode("dataset", True).alias("dataset")).orderBy(
-        F.col("run_id").desc()).first()
-    if row is None:
-        return loaded.limit(0), None, "credit"
-    dataset = row["dataset"] if row["dataset"] in md.DATASETS else "credit"
-    return loaded.where(F.col("run_id") == row["run_id"]), row["run_id"], dataset
+    runs = loaded.groupBy("run_id").agg(F.mode("dataset", True).alias("dataset"))
+    return srch.cv_summary(loaded.where(F.col("stage") == "cv")), runs
 
 
 def _all_candidates(spark: SparkSession, base: str) -> dict:
     return {c["candidate_id"]: c for g in ("default", "default_priv", "wide") for c in load_candidates(spark, base, g)}
 
 
-def refit_best_candidate(spark: SparkSession, base: str, target: str = "aod") -> DataFrame:
-    """Refit the best cross-validated candidate of the latest search run on its dataset; predict test rows."""
-    loaded, run, dataset = _latest_run(spark, base)
-    info = md.DATASETS[dataset]
-    key = info["spec"].key
-    best = srch.best_candidates(srch.cv_summary(loaded.where(F.col("stage") == "cv"))).where(
-        F.col("target") == target).first()
+def _refit_on_datasets(spark: SparkSession, base: str, chosen: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """Per dataset: its name and the test-row predictions of the candidates that ``chosen`` (dataset, candidate_id) names.
+
+    However many runs chose a candidate, it is fitted once; there are at most as many fits as candidates.
+    """
     by_id = _all_candidates(spark, base)
-    if best is None or best["candidate_id"] not in by_id:
-        raise ValueError(f"run {run} has no cross-validated candidate with a value of {target}")
-    cand_id = best["candidate_id"]
-    train, test, group_col = search_inputs(spark, base, dataset, info["group"])
-    _, privileged = initial_model(train, key, group_col)
-    weights, _ = mit.fit_filtered(train, key, group_col, [by_id[cand_id]], privileged)
-    preds = _predictions(test, weights, key, group_col)
-    return preds.select(F.lit(run).cast("long").alias("run_id"), F.lit(dataset).alias("dataset"),
-                        F.lit(cand_id).cast("long").alias("candidate_id"),
-                        F.col(key).cast("long").alias("row_id"), "label", "prediction", "score")
+    ids: dict[str, list[int]] = {}
+    for row in chosen.select("dataset", "candidate_id").distinct().orderBy("dataset", "candidate_id").collect():
+        if row["dataset"] in md.DATASETS and row["candidate_id"] in by_id:
+            ids.setdefault(row["dataset"], []).append(row["candidate_id"])
+    for dataset, members in ids.items():
+        info = md.DATASETS[dataset]
+        key = info["spec"].key
+        train, test, group_col = search_inputs(spark, base, dataset, info["group"])
+        _, privileged = initial_model(train, key, group_col)
+        weights, _ = mit.fit_filtered(train, key, group_col, [by_id[i] for i in members], privileged)
+        candidate = F.element_at(F.array(*[F.lit(i).cast("long") for i in members]), F.col("model") + 1)
+        yield dataset, _predictions(test, weights, key, group_col).withColumnRenamed(key, "row_id").withColumn(
+            "candidate_id", candidate)
+
+
+def refit_best_candidate(spark: SparkSession, base: str, target: str = "aod") -> DataFrame:
+    """Refit the best cross-validated candidate of every search run on the run's dataset; predict the test rows.
+
+    A run without a measured candidate gives no rows.
+    """
+    summary, runs = _logged_searches(spark, base)
+    best = cut_lineage(srch.best_candidates(summary).where(F.col("target") == target).join(runs, "run_id")
+                       .select("run_id", "dataset", "candidate_id"))
+    out = spark.createDataFrame([], "run_id long, dataset string, candidate_id long, row_id long, label int, "
+                                    "prediction int, score double")
+    for dataset, preds in _refit_on_datasets(spark, base, best):
+        out = out.unionByName(preds.join(best.where(F.col("dataset") == dataset), "candidate_id").select(*out.columns))
+    return out
 
 
 def evaluate_top_candidates(spark: SparkSession, base: str, aod_max: float = 0.2, eod_max: float = 0.3,
                             f1_min: float = 0.6, n: int = 50) -> DataFrame:
-    """Refit the kept candidates of the latest search run on its dataset; EOD, AOD, macro F1 and gaps on test."""
-    loaded, run, dataset = _latest_run(spark, base)
-    info = md.DATASETS[dataset]
-    key = info["spec"].key
-    top = srch.top_candidates(srch.cv_summary(loaded.where(F.col("stage") == "cv")), aod_max=aod_max,
-                              eod_max=eod_max, f1_min=f1_min, n=n)
-    ids = [r["candidate_id"] for r in top.orderBy("position").collect()]
-    by_id = _all_candidates(spark, base)
-    cands = [by_id[i] for i in ids if i in by_id]
-    if not cands:
-        return spark.createDataFrame([], "run_id long, dataset string, candidate_id long, eod double, aod double, "
-                                         "f1_macro double, tpr_diff double, fpr_diff double")
-    train, test, group_col = search_inputs(spark, base, dataset, info["group"])
-    _, privileged = initial_model(train, key, group_col)
-    weights, _ = mit.fit_filtered(train, key, group_col, cands, privileged)
-    scores = mit.candidate_scores(_predictions(test, weights, key, group_col), ["model"])
-    wide = scores.groupBy("model").pivot("metric", ["eod", "aod", "f1_macro", "tpr_diff", "fpr_diff"]).agg(
-        F.first("value"))
-    id_of = F.element_at(F.array(*[F.lit(int(c["candidate_id"])) for c in cands]), F.col("model") + 1)
-    return wide.select(F.lit(run).cast("long").alias("run_id"), F.lit(dataset).alias("dataset"),
-                       id_of.cast("long").alias("candidate_id"), "eod", "aod", "f1_macro", "tpr_diff", "fpr_diff")
+    """Refit every search run's kept candidates on the run's dataset; EOD, AOD, macro F1 and gaps on test rows."""
+    summary, runs = _logged_searches(spark, base)
+    top = srch.top_candidates(summary, aod_max=aod_max, eod_max=eod_max, f1_min=f1_min, n=n)
+    top = cut_lineage(top.join(runs, "run_id").select("run_id", "dataset", "candidate_id"))
+    measured = ["eod", "aod", "f1_macro", "tpr_diff", "fpr_diff"]
+    out = spark.createDataFrame([], "run_id long, dataset string, candidate_id long, " +
+                                ", ".join(f"{m} double" for m in measured))
+    for dataset, preds in _refit_on_datasets(spark, base, top):
+        scores = mit.candidate_scores(preds, ["candidate_id"]).groupBy("candidate_id").pivot("metric", measured).agg(
+            F.first("value"))
+        out = out.unionByName(scores.join(top.where(F.col("dataset") == dataset), "candidate_id").select(*out.columns))
+    return out
 
 
 class PreparedModel(NamedTuple):

@@ -42,6 +42,8 @@ AUDIT_SOURCES = {
     "model_id": "model_id", "month": "decided_at", "label": "outcome", "prediction": "decision",
     "score": "score", "status_sex": "status_sex", "age_bin": "age", "foreign_worker": "foreign_worker",
 }
+# Columns that callers get only by name.
+EXTRA_SOURCES = {"channel": "channel"}
 
 
 def decision_audit_rows(decisions: DataFrame, applications: DataFrame | None = None,
@@ -59,10 +61,11 @@ def decision_audit_rows(decisions: DataFrame, applications: DataFrame | None = N
     them instead of every stored column.
     """
     wanted = list(AUDIT_SOURCES) if columns is None else list(columns)
-    unknown = [c for c in wanted if c not in AUDIT_SOURCES]
+    sources = AUDIT_SOURCES | EXTRA_SOURCES
+    unknown = [c for c in wanted if c not in sources]
     if unknown:
         raise ValueError(f"unknown audit columns: {unknown}")
-    stored = ["decision_id", "outcome", *[AUDIT_SOURCES[c] for c in wanted]]
+    stored = ["decision_id", "outcome", *[sources[c] for c in wanted]]
     base = distinct_decisions(decisions.select(*dict.fromkeys(stored))).where(F.col("outcome").isNotNull())
     exprs = {
         "decision_id": F.col("decision_id"),
@@ -76,6 +79,7 @@ def decision_audit_rows(decisions: DataFrame, applications: DataFrame | None = N
         "status_sex": norm_code("status_sex"),
         "age_bin": bin_by_splits("age", CREDIT_AGE_SPLITS),
         "foreign_worker": norm_code("foreign_worker"),
+        "channel": F.col("channel"),
     }
     rows = base.select(*[exprs[c].alias(c) for c in wanted])
     if applications is None:

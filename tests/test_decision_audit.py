@@ -23,6 +23,7 @@ CASES = [
     (da.partner_fairness, da.PARTNER_FAIRNESS_SQL),
     (da.partner_selection_rates, da.PARTNER_SELECTION_RATES_SQL),
     (da.decision_rate_drift, da.DECISION_RATE_DRIFT_SQL),
+    (da.channel_fairness, da.CHANNEL_FAIRNESS_SQL),
     (da.confusion_by_model, da.CONFUSION_BY_MODEL_SQL),
     (da.rates_by_model, da.RATES_BY_MODEL_SQL),
     (da.hard_auc, da.HARD_AUC_SQL),
