@@ -96,7 +96,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of three or more lines that stand earlier in the corpus."""
+    """Every document without the runs of three lines, or of 50 words, that stand earlier in the corpus."""
     cleaned = drop_repeated_lines(_table(spark, folder, "documents"))
     return cleaned.select("row.doc_id", "n_lines", "n_removed", F.col("kept_text").alias("text"))
 
@@ -104,10 +104,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 #: The same result in plain SQL, by comparing all windows.
 REPEATED_LINES_SQL = r"""
 WITH split AS (SELECT doc_id, text, string_split(text, chr(10)) AS lines FROM documents),
-starts AS (SELECT doc_id, lines, unnest(range(len(lines) - 2)) AS pos FROM split WHERE len(lines) >= 3),
-windows AS (SELECT doc_id, pos, lines[pos + 1:pos + 3] AS w FROM starts),
-firsts AS (SELECT doc_id, pos, row_number() OVER (PARTITION BY w ORDER BY doc_id, pos) AS place FROM windows),
-gone AS (SELECT doc_id, list_distinct(flatten(list(range(pos, pos + 3)))) AS places
+starts AS (SELECT doc_id, lines, n, unnest(range(len(lines) - n + 1)) AS pos
+           FROM split, (VALUES (1), (2), (3)) AS lengths(n) WHERE len(lines) >= n),
+windows AS (SELECT doc_id, pos, n, lines[pos + 1:pos + n] AS w FROM starts),
+long AS (SELECT * FROM windows
+         WHERE n = 3 OR len(regexp_extract_all(array_to_string(w, chr(10)), '[^\x20\x09-\x0D]+')) >= 50),
+firsts AS (SELECT doc_id, pos, n, row_number() OVER (PARTITION BY w ORDER BY doc_id, pos) AS place FROM long),
+gone AS (SELECT doc_id, list_distinct(flatten(list(range(pos, pos + n)))) AS places
          FROM firsts WHERE place > 1 GROUP BY doc_id)
 SELECT doc_id, coalesce(len(lines), 0) AS n_lines, coalesce(len(places), 0) AS n_removed,
        CASE WHEN places IS NULL THEN text ELSE coalesce(array_to_string(
