@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,14 @@ FRAME_WORDS = {
     "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "promotion", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
     "widget"}
+#: Words that only say where or what kind of box something is: the main word of ``ad-box`` is ``ad``.
+BOX_WORDS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "group", "icons", "inner", "item",
+    "items", "left", "links",
+    "list", "main", "outer", "panel", "posts", "primary", "right", "secondary", "section", "slot", "top", "unit", "wrap",
+    "wrapper"}
+#: After these a frame word names no frame: ``no-sidebar``, ``has-sidebar``, ``long-form``.
+OTHER_SENSE = {"has", "hide", "long", "no", "not", "short", "show", "with", "without"}
 #: Elements that start or end no block of text.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -50,12 +59,38 @@ class Line:
     article: bool
 
 
-def _is_frame(tag: str, attributes: str) -> bool:
-    if tag in FRAME:
-        return True
+def _named_frame(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role has a frame word as its main word."""
     if tag in ("body", "html", "article", "main"):
         return False
-    return any(word.lower() in FRAME_WORDS for value in _NAMES.findall(attributes) for word in _WORD.findall(value))
+    for name in (name for value in _NAMES.findall(attributes) for name in value.strip("\"'").split()):
+        words = [word.lower() for word in _WORD.findall(name)]
+        main = [word for word in words if word not in BOX_WORDS]
+        if main and main[-1] in FRAME_WORDS and not OTHER_SENSE.intersection(words):
+            return True
+    return False
+
+
+def _without_false_frames(blocks: list[tuple[str, bool, int, tuple[int, ...]]], around: dict[int, tuple[int, ...]]) -> list[Line]:
+    """Lines of blocks (text, in a frame element, article, named frames), given the named frames around each article.
+
+    A named frame is none if it holds most of the page's text, or the longest article when that is longer than
+    all text outside frames.
+    """
+    held: Counter[int] = Counter()
+    articles: Counter[int] = Counter()
+    total = 0
+    for text, framed, article, names in blocks:
+        if not framed:
+            total += len(text)
+            articles[article] += len(text)
+            held.update(dict.fromkeys(names, len(text)))
+    false = {name for name, size in held.items() if 2 * size > total}
+    outside = sum(len(text) for text, framed, _, names in blocks if not framed and false.issuperset(names))
+    del articles[0]
+    if articles and (longest := articles.most_common(1)[0])[1] > outside:
+        false.update(around[longest[0]])
+    return [Line(text, framed or not false.issuperset(names), article > 0) for text, framed, article, names in blocks]
 
 
 def page_lines(page: str) -> list[Line]:
@@ -63,16 +98,17 @@ def page_lines(page: str) -> list[Line]:
 
     Unclosed elements end with the element around them. Broken markup is read as far as it goes.
     """
-    lines: list[Line] = []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: tag, in a frame, in an article
+    blocks: list[tuple[str, bool, int, tuple[int, ...]]] = []
+    # Open elements: tag, in a frame element, the article (0: none) and the named frames around, by their place.
+    stack: list[tuple[str, bool, int, tuple[int, ...]]] = []
+    around: dict[int, tuple[int, ...]] = {}
     texts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(texts)).split())
         texts.clear()
         if text:
-            _, framed, article = stack[-1] if stack else ("", False, False)
-            lines.append(Line(text, framed, article))
+            blocks.append((text, *(stack[-1][1:] if stack else (False, 0, ()))))
 
     at = 0
     for part in _PART.finditer(page):
@@ -81,27 +117,30 @@ def page_lines(page: str) -> list[Line]:
         if not part[3]:
             continue
         tag = part[3].lower()
-        framed, article = stack[-1][1:] if stack else (False, False)
-        frame = not part[2] and _is_frame(tag, part[4])
-        if tag not in INLINE or frame:
+        framed, article, names = stack[-1][1:] if stack else (False, 0, ())
+        named = not part[2] and tag not in FRAME and _named_frame(tag, part[4])
+        if tag not in INLINE or named:
             end_block()
         if part[2]:
-            if any(t == tag for t, _, _ in stack):
-                if stack[-1][1] and tag in INLINE:
+            if any(t == tag for t, *_ in stack):
+                if (stack[-1][1] or stack[-1][3]) and tag in INLINE:
                     end_block()
                 while stack.pop()[0] != tag:
                     pass
         elif tag not in VOID and not part[4].endswith("/"):
-            if tag == "p" and stack and "p" in (own := [t for t, _, _ in stack]):
+            if tag == "p" and stack and "p" in (own := [t for t, *_ in stack]):
                 inner = len(own) - 1 - own[::-1].index("p")
                 if all(t in INLINE or t == "p" for t in own[inner:]):  # a paragraph ends where the next one starts
                     del stack[inner:]
-                    framed, article = stack[-1][1:] if stack else (False, False)
-                    frame = _is_frame(tag, part[4])
-            stack.append((tag, framed or frame, article or tag in ("article", "main")))
+                    framed, article, names = stack[-1][1:] if stack else (False, 0, ())
+            if named:
+                names = (*names, at)
+            if tag in ("article", "main"):
+                article, around[at] = at, names
+            stack.append((tag, framed or tag in FRAME, article, names))
     texts.append(page[at:])
     end_block()
-    return lines
+    return _without_false_frames(blocks, around)
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:

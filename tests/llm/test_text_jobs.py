@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from evenhand.llm import jobs
 from evenhand.llm.host_reputation import judge_urls
-from evenhand.llm.page_difference import extract_main_text
+from evenhand.llm.page_difference import extract_main_text, main_text, page_lines
 from evenhand.llm.quality_gam import score_quality, train_quality_model
 from evenhand.llm.rare_feature_digest import WINDOW, digests, likeness, window_entropy
 from evenhand.llm.retrieval_packing import pack_documents
@@ -94,3 +94,15 @@ def test_pages_lose_their_frame(spark):
             (3, None, None), (4, "http://h/b", "<article><h1>T</h1>x<aside>no</aside></article>Site name")]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {1: "first\nA & B c", 2: "second\nD B c", 3: "", 4: "T\nx"}
+
+
+@pytest.mark.parametrize("name", ["content no-sidebar", "has-sidebar", "long-form", "page-widget"])
+def test_names_around_the_article_are_no_frame(name):
+    article = "<article>The text of the page<div class='ad-box'>Buy</div></article>"
+    assert main_text(page_lines(f'<div class="{name}">{article}<div id="sidebar-left">Links</div></div>'), None) == "The text of the page"
+    assert main_text(page_lines(f"<div class='{name}'><p>The text of the page</p></div><p>End"), None) == "The text of the page\nEnd"
+
+
+def test_related_teasers_stay_framed():
+    page = "<div><p>The long text of the page</div><div class='related-posts'><article>Teaser</article></div>"
+    assert main_text(page_lines(page), None) == "The long text of the page"
