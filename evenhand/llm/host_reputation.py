@@ -50,7 +50,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def _prior(rows: DataFrame, parent: str | None, good: str, n: str) -> DataFrame:
-    """Beta prior strength per parent by the method of moments over its children's good shares."""
+    """Beta prior strength per parent by the method of moments over its children's good shares.
+
+    Null for a parent with one child, which shows no spread.
+    """
     keys = [parent] if parent else []
     share = F.col(good) / F.col(n)
     moments = rows.groupBy(*keys).agg(
@@ -63,7 +66,7 @@ def _prior(rows: DataFrame, parent: str | None, good: str, n: str) -> DataFrame:
     room = F.col("_n") - F.col("_n2") / F.col("_n")
     between = F.when(room > 0, (spread - (F.col("_k") - 1) * within) / room)
     strength = F.when(between > 0, F.greatest(F.lit(1.0), F.least(F.lit(1000.0), within / between - 1)))
-    return moments.select(*keys, F.coalesce(strength, F.lit(1000.0)).alias("_strength"))
+    return moments.select(*keys, F.when(F.col("_k") > 1, F.coalesce(strength, F.lit(1000.0))).alias("_strength"))
 
 
 def host_reputation(outcomes: DataFrame, host_col: str = "host", good_col: str = "good",
@@ -73,7 +76,8 @@ def host_reputation(outcomes: DataFrame, host_col: str = "host", good_col: str =
     ``outcomes`` has one row per labelled page, ``good`` 1 or 0; rows with a null are left out. Shares are
     shrunk from the top: the pooled share is the prior mean of each suffix, a suffix's posterior mean that of
     its registered domains, a domain's that of its hosts. How strongly is a beta prior's strength, estimated
-    at each level from how much the children's shares vary beyond chance. The bounds are ``z`` posterior
+    at each level from how much the children's shares vary beyond chance. An only child has its parent's prior
+    instead, in mean and strength, so that its pages count once. The bounds are ``z`` posterior
     standard deviations away. Counting comes first, so a host with a third of all pages is one row per task.
     """
     hosts = (outcomes.where(F.col(good_col).isNotNull() & F.col(host_col).isNotNull())
@@ -86,15 +90,18 @@ def host_reputation(outcomes: DataFrame, host_col: str = "host", good_col: str =
     total = suffixes.agg(F.sum("s_good").alias("good"), F.sum("s_n").alias("n")).first()
     top = _prior(suffixes, None, "s_good", "s_n").first()
     pooled = total["good"] / total["n"] if total["n"] else 0.0
-    prior = float(top["_strength"])
+    prior = float(top["_strength"] or 1.0)
     mid = _prior(domains, "suffix", "d_good", "d_n").withColumnRenamed("_strength", "d_prior")
     low = _prior(hosts, "domain", "good", "labelled").withColumnRenamed("_strength", "h_prior")
     share = suffixes.select("suffix", ((F.col("s_good") + prior * pooled) / (F.col("s_n") + prior)).alias("s_share"))
     domain_share = (domains.join(share, "suffix").join(mid, "suffix")
-                    .withColumn("d_share", (F.col("d_good") + F.col("d_prior") * F.col("s_share"))
-                                / (F.col("d_n") + F.col("d_prior"))).select("domain", "d_share"))
-    weight = F.col("labelled") + F.col("h_prior")
-    mean = (F.col("good") + F.col("h_prior") * F.col("d_share")) / weight
+                    .withColumns({"d_mean": F.when(F.col("d_prior").isNull(), pooled).otherwise(F.col("s_share")),
+                                  "d_prior": F.coalesce("d_prior", F.lit(prior))})
+                    .withColumn("d_share", (F.col("d_good") + F.col("d_prior") * F.col("d_mean"))
+                                / (F.col("d_n") + F.col("d_prior"))).select("domain", "d_share", "d_mean", "d_prior"))
+    strength = F.coalesce("h_prior", "d_prior")
+    weight = F.col("labelled") + strength
+    mean = (F.col("good") + strength * F.when(F.col("h_prior").isNull(), F.col("d_mean")).otherwise(F.col("d_share"))) / weight
     deviation = F.sqrt(F.col("reputation") * (1 - F.col("reputation")) / (F.col("_weight") + 1))
     return (hosts.join(domain_share, "domain").join(low, "domain")
             .withColumns({"reputation": mean, "_weight": weight})

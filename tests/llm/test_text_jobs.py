@@ -72,6 +72,14 @@ def test_urls_follow_rules_then_reputation(spark):
         (None, "allow"), (None, "allow")], strict=True))
 
 
+def test_one_bad_page_blocks_no_host(spark):
+    rows = [(f"h{k}.org", int(k % 10 < 7)) for k in range(20) for _ in range(30)] + [("thin.org", 0)]
+    judged = judge_urls(spark.createDataFrame([("http://thin.org/",), ("http://h8.org/",)], "url string"),
+                        spark.createDataFrame(rows, "host string, good int")).collect()
+    assert {r.host: r.verdict for r in judged} == {"thin.org": "allow", "h8.org": "block"}
+    assert next(r.upper for r in judged if r.host == "thin.org") > 0.7
+
+
 def test_pieces_restore_every_document(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
