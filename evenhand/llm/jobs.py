@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenhand.llm.common import stored, with_small
 from evenhand.llm.exact_dedup import mark_exact_duplicates
 from evenhand.llm.host_reputation import judge_urls, url_host, url_path
 from evenhand.llm.line_dedup import drop_repeated_lines
@@ -16,6 +18,10 @@ from evenhand.llm.quality_gam import AdditiveModel, score_quality, train_quality
 from evenhand.llm.retrieval_packing import pack_documents
 from evenhand.llm.source_mix import mix_sources
 from evenhand.llm.substring_dedup import remove_repeated_passages
+from evenhand.llm.token_files import read_token_files, write_token_files
+from evenhand.llm.vector_codes import compress_vectors
+from evenhand.llm.vectors import whole_vectors
+from evenhand.llm.whitening import apply_whitening, distinct_vectors, fit_whitening, identity_error
 
 #: Site sections judged by hand: verdict, host with all its subdomains, start of the path.
 SITE_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
@@ -26,9 +32,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary_file() -> str:
-    """The rank file of the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names; the byte-level one if none is asked for."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +147,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of at most 1024 tokens."""
-    pieces = pack_documents(_table(spark, folder, "documents"), vocabulary_file())
+    pieces = pack_documents(_table(spark, folder, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -149,3 +155,40 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     texts = extract_main_text(_table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids lie in the compressed token files, read back from them."""
+    docs = _table(spark, folder, "documents")
+    written = write_token_files(docs, tokenizer_file("word_bpe_49k.json"))
+    return read_token_files(spark, written, docs.schema["doc_id"].dataType.simpleString()).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding, in steps of 1/64."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    vectors = whole_vectors(rows, "embedding", 64, 1_000_000)
+    vectors = vectors.select(F.struct("row.vec_id").alias("row"), "x")
+    distinct = distinct_vectors(vectors)
+    model = fit_whitening(distinct)
+    error = identity_error(distinct, model)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    parts = apply_whitening(vectors, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                        "whitened", F.get(explained, "place").alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every embedding, in steps of 1/1024, and how far the codes of each label are off."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    vectors = whole_vectors(rows, "embedding", 1024)
+    coded, codebooks = compress_vectors(vectors.select(F.struct("row.vec_id", "row.label").alias("row"), "x"), "vec_id")
+    listed = ",".join(map(str, codebooks.reshape(-1).tolist()))
+    coded = stored(coded.select("row.*", "codes", "error").withColumns(
+        {"_none": F.col("label").isNull(), "_label": F.coalesce("label", F.lit(0))}), "coded_vectors")
+    labels = stored(coded.groupBy("_none", "_label").agg(F.sum("error").alias("label_error")), "label_errors")
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return with_small(coded, labels, ["_none", "_label"]).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"))

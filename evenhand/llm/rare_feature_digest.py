@@ -24,7 +24,10 @@ FILTER_FEATURES = 160
 SHORT = 4 * WINDOW
 
 _LANES = 4096
-_TERMS = np.append(0, np.arange(1, WINDOW + 2) * np.log2(np.arange(1, WINDOW + 2))).astype(np.float32)
+#: Entropy is summed in whole steps, so that what a window takes and gives back cancels exactly: equal texts get equal
+#: fingerprints wherever they stand.
+_ENTROPY_STEPS = 4096
+_TERMS = np.rint(_ENTROPY_STEPS * np.append(0, np.arange(1, WINDOW + 2) * np.log2(np.arange(1, WINDOW + 2)))).astype(np.int32)
 _STEPS = np.diff(_TERMS)
 _FILTER_BYTES = FILTER_BITS // 8
 _BIT_COUNT = np.array([x.bit_count() for x in range(256)], np.uint8)
@@ -44,8 +47,8 @@ def window_entropy(data: np.ndarray) -> np.ndarray:
     columns = np.ascontiguousarray(columns).astype(np.intp)
     columns += np.arange(lanes, dtype=np.intp) * 256
     held = np.zeros(lanes * 256, np.intp)
-    total = np.zeros(lanes, np.float32)
-    out = np.empty((length, lanes), np.float32)
+    total = np.zeros(lanes, np.int32)
+    out = np.empty((length, lanes), np.int32)
     for step, entering in enumerate(columns):
         now = held[entering]
         total += _STEPS[now]
@@ -57,7 +60,7 @@ def window_entropy(data: np.ndarray) -> np.ndarray:
             now = held[leaving] - 1
             total -= _STEPS[now]
             held[leaving] = now
-    return (WINDOW * np.log2(WINDOW) - out.T.reshape(-1)[:count]).astype(np.float32)
+    return (_TERMS[WINDOW] - out.T.reshape(-1)[:count]) / _ENTROPY_STEPS
 
 
 def rare_windows(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +77,7 @@ def rare_windows(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     doc = np.searchsorted(starts, position, "right") - 1
     inside = position + WINDOW <= starts[doc + 1]
     # Rarity first, then the earlier position: one number to take the smallest of.
-    rank = np.where(inside, (WINDOW * 8 - entropy) * 64, 1 << 20).astype(np.int64) << 32 | position
+    rank = np.where(inside, (WINDOW * 8 - entropy) * _ENTROPY_STEPS, 1 << 21).astype(np.int64) << 32 | position
     span = 1
     while span < WINDOW:
         rank = np.minimum(rank[:-span], rank[span:])

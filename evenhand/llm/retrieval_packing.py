@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
-from evenhand.llm.common import slices, stored
-from evenhand.llm.tokens import word_tokens
+from evenhand.llm.common import stored
+from evenhand.llm.tokens import tokenize
 
 #: Tokens that one shard of the index holds at least, unless its task ends before.
 SHARD_TOKENS = 2_000_000
@@ -21,20 +21,6 @@ QUERY_TERMS = 12
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 
-def tokenize(docs: DataFrame, id_col: str, text_col: str, ranks_file: str, end_id: int) -> DataFrame:
-    """Each row's ``id`` and ``ids``, its text's token ids and then ``end_id``. A null text counts as empty."""
-    end = np.array([end_id], "<u4").tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(ranks_file)
-        for batch in slices(batches, "text"):
-            ids = [tokens.ids(t or "") + end for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], names=["id", "ids"])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, StructType([rows.schema["id"]]).add("ids", BinaryType()))
-
-
 def document_frequencies(tokenized: DataFrame) -> tuple[np.ndarray, int, float]:
     """In how many documents each token id stands, the number of documents and their mean length.
 
@@ -129,7 +115,7 @@ class Shard:
             seed = last
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
+def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                    window: int = 1024, end_id: int = 0) -> DataFrame:
     """Pieces of documents in sequences of ``window`` tokens: the id, ``start``, ``length``, ``ids``,
     ``doc_tokens``, ``sequence_id`` and ``offset``.
@@ -142,7 +128,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", tex
     ``ids`` are little-endian unsigned 32-bit numbers. A null text counts as empty and is one token. Rows that
     repeat an id are packed one by one, in different windows where possible. An empty table gives no pieces.
     """
-    tokenized = stored(tokenize(docs, id_col, text_col, ranks_file, end_id), "token_ids")
+    tokenized = stored(tokenize(docs, id_col, text_col, tokenizer_file, end_id), "token_ids")
     held, documents, mean_length = document_frequencies(tokenized)
     rarity = docs.sparkSession.sparkContext.broadcast(np.log1p((documents - held + 0.5) / (held + 0.5)))
 

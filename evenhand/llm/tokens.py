@@ -1,44 +1,49 @@
-"""Token ids of a byte-level vocabulary, looked up word by word."""
+"""Token ids of a stored tokenizer, looked up word by word."""
 
 from __future__ import annotations
 
-import base64
 from array import array
+from collections.abc import Iterator
 from functools import cache
-from pathlib import Path
 
-import tiktoken
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
+from tokenizers import Tokenizer
 
-#: How this kind of vocabulary splits a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from evenhand.llm.common import slices
 
 #: Most words whose ids one worker remembers.
 REMEMBERED_WORDS = 200_000
 
 
 class WordTokens(dict):
-    """Ids of a text, remembering those of each blank-led word, since most words repeat.
+    """Ids of a text, remembering those of each word, since most words repeat.
 
-    No piece of the split crosses from a word to a blank that starts the next one, so the ids of a text are
-    those of its parts. Two blanks in a row are the exception: such a text is encoded whole.
+    Where the tokenizer drops white space, its words stand for themselves. A byte-level tokenizer keeps it: no
+    piece of its split crosses from a word to a blank that starts the next one, so the ids of a text are those
+    of its blank-led parts. Two blanks in a row are the exception: such a text is encoded whole.
     """
 
-    def __init__(self, ranks_file: str):
-        lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.drops_blanks = not self.tokenizer.encode(" ", add_special_tokens=False).ids
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str | bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = self.plain(" " + word)
+        ids = self[word] = self.plain(word.decode("utf-8") if self.drops_blanks else " " + word)
         return ids
 
     def plain(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
+        if self.drops_blanks:
+            return b"".join(map(self.__getitem__, text.encode("utf-8").split()))
         first, *rest = text.split(" ")
         if "" in rest:
             return self.plain(text)
@@ -46,6 +51,20 @@ class WordTokens(dict):
 
 
 @cache
-def word_tokens(ranks_file: str) -> WordTokens:
+def word_tokens(tokenizer_file: str) -> WordTokens:
     """The one memory of a worker process, which serves many tasks."""
-    return WordTokens(ranks_file)
+    return WordTokens(tokenizer_file)
+
+
+def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str, end_id: int) -> DataFrame:
+    """Each row's ``id`` and ``ids``, its text's token ids and then ``end_id``. A null text counts as empty."""
+    end = np.array([end_id], "<u4").tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = word_tokens(tokenizer_file)
+        for batch in slices(batches, "text"):
+            ids = [tokens.ids(t or "") + end for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], names=["id", "ids"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, StructType([rows.schema["id"]]).add("ids", BinaryType()))

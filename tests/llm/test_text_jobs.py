@@ -63,6 +63,15 @@ def test_entropy_and_likeness():
     assert likeness(own, edited) > 0.6 > 0.3 > likeness(own, other)
 
 
+def test_equal_texts_have_equal_fingerprints_anywhere():
+    rng = random.Random(12)
+    texts = [" ".join(f"{rng.random():.{rng.randrange(1, 9)}f}" for _ in range(rng.randrange(5, 400))).encode() for _ in range(300)]
+    shuffled = rng.sample(range(300), 300)
+    together = digests(texts + [texts[k] for k in shuffled])
+    assert together[300:] == [together[k] for k in shuffled]
+    assert digests(texts[7:9]) == together[7:9]
+
+
 def test_urls_follow_rules_then_reputation(spark):
     urls = ["http://A.example.net/en/1", "https://x.net/", "http://de.example.com/de/?q", "http://bad.org/x", "http://bad.org/fr/", None, "none"]
     outcomes = spark.createDataFrame([("bad.org", 0)] * 60 + [("good.org", 1)] * 60 + [(None, 1), ("x", None)], "host string, good int")
@@ -83,11 +92,10 @@ def test_one_bad_page_blocks_no_host(spark):
 def test_pieces_restore_every_document(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = {k: t for k, (_, t, _, _) in enumerate([*ODD, (0, "a  b\n\n c 's\t d", "", 0)])}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     pieces, sequences = defaultdict(bytes), defaultdict(int)
-    for r in sorted(pack_documents(docs, jobs.vocabulary_file()).collect(), key=lambda r: (r.doc_id, r.start)):
+    for r in sorted(pack_documents(docs, jobs.tokenizer_file()).collect(), key=lambda r: (r.doc_id, r.start)):
         assert len(pieces[r.doc_id]) == 4 * r.start
         pieces[r.doc_id] += r.ids
         sequences[r.sequence_id] += r.length
