@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from evenhand.llm.common import stored
 from evenhand.llm.exact_dedup import drop_exact_duplicates
-from evenhand.llm.jobs import quality_model, vocabulary_file
+from evenhand.llm.jobs import quality_model, tokenizer_file
 from evenhand.llm.order_minhash import drop_near_duplicates
 from evenhand.llm.quality_gam import score_quality
 from evenhand.llm.retrieval_packing import pack_documents
@@ -40,7 +40,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences."""
-    return pack_documents(docs, vocabulary_file())
+    return pack_documents(docs, tokenizer_file())
 
 
 STAGES = [("quality", good_quality), ("exact duplicates", distinct_texts), ("near duplicates", distinct_versions),
