@@ -32,7 +32,7 @@ MARK = b"TOKENIDS"
 #: Bytes of frames in a block, unless one document needs more.
 BLOCK_BYTES = 4_000_000
 DICTIONARY_BYTES = 64_000
-#: The dictionary is trained on at most so many documents, and on so many characters at the start of each.
+#: The dictionary is trained on about so many documents, at most twice as many, and on the start of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 2_000, 10_000
 LEVEL = 3
 
@@ -69,8 +69,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     """
     folder = work_path(docs.sparkSession, "llm", "token_files")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    chosen = (rows.select("id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-              .orderBy(F.xxhash64("id", "text")).limit(SAMPLE_DOCUMENTS))
+    every = rows.count() // SAMPLE_DOCUMENTS + 1
+    chosen = (rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(every)) == 0).limit(2 * SAMPLE_DOCUMENTS)
+              .select("id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")))
     samples = [bytes(r.ids) for r in tokenize(chosen, "id", "text", tokenizer_file, end_id).select("ids").collect()]
     # Two bytes hold every id of a small vocabulary.
     width = 2 if max(word_tokens(tokenizer_file).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
