@@ -1,7 +1,7 @@
 """Training and scoring classifiers on prepared rows.
 
-* Boosted trees with logistic loss (``pyspark.ml`` GBTs) with the two dataset
-  presets, optional early stopping on validation rows taken from training.
+* Boosted trees with logistic loss (``boosting``) with the two dataset presets, and with early stopping on
+  validation rows taken from training.
 * A batched logistic regression that fits many models in the same passes
   over the rows: each model has its own membership mask (e.g. one
   cross-validation fold minus the rows a detector removed). Every Newton step
@@ -9,61 +9,94 @@
   partial sums per model, and the driver solves one (d+1) x (d+1) system per
   model. This is what lets a search over hundreds of (candidate, fold) models
   run as a handful of jobs.
+
+``fit_many`` and ``probability`` hide which of the two a search uses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Boosted-tree settings per dataset. A minimum child weight of 3 is approximated
-# by a minimum of 12 rows per node, as Spark's trees have no hessian weights.
+from .boosting import Forest, Settings, fit_boosted_many
+
+LEARNERS = ("boosted_trees", "logistic_regression")
+
+# Boosted-tree settings per dataset.
 PRESETS = {
-    "bank": {"maxIter": 100, "stepSize": 0.3, "maxDepth": 6, "subsamplingRate": 1.0,
-             "featureSubsetStrategy": "all", "minInstancesPerNode": 1},
-    "credit": {"maxIter": 100, "stepSize": 0.005, "maxDepth": 8, "subsamplingRate": 0.555,
-               "featureSubsetStrategy": "0.7", "minInstancesPerNode": 12},
+    "bank": Settings(rounds=100, rate=0.3, depth=6),
+    "credit": Settings(rounds=100, rate=0.005, depth=8, least_weight=3, rows=0.555, columns=0.7),
 }
 EARLY_STOPPING_ROUNDS = 3000
+PATIENCE = 100
+
+
+def _everyone(pdf: pd.DataFrame) -> np.ndarray:
+    return np.ones((len(pdf), 1), bool)
+
+
+def _shaped(df: DataFrame, key: str, features: str, label: str) -> DataFrame:
+    return df.select(key, vector_to_array(features).alias("x"), F.col(label).cast("int").alias("label"))
 
 
-def train_boosted(df: DataFrame, preset: str = "credit", seed: int = 42, features: str = "features",
-                  label: str = "label", **overrides) -> GBTClassificationModel:
+def train_boosted(df: DataFrame, key: str, preset: str = "credit", seed: int = 42, features: str = "features",
+                  label: str = "label") -> Forest:
     """Boosted trees with logistic loss and the dataset's preset settings."""
-    params = dict(PRESETS[preset])
-    params.update(overrides)
-    gbt = GBTClassifier(featuresCol=features, labelCol=label, seed=seed, lossType="logistic", **params)
-    return gbt.fit(df.withColumn(label, F.col(label).cast("double")))
+    return fit_boosted_many(_shaped(df, key, features, label), key, 1, _everyone, PRESETS[preset], seed=seed)[0]
 
 
 def train_early_stopping(df: DataFrame, key: str, validation_share: float = 0.2, preset: str = "credit",
                          seed: int = 42, features: str = "features", label: str = "label",
-                         max_rounds: int = EARLY_STOPPING_ROUNDS, tol: float = 0.01) -> GBTClassificationModel:
-    """Boosted trees that stop when the loss on held-out training rows stops improving.
+                         max_rounds: int = EARLY_STOPPING_ROUNDS, patience: int = PATIENCE) -> Forest:
+    """Boosted trees that stop after ``patience`` rounds without a better AUC on held-out training rows.
 
     Validation rows are a seeded hash share of the training rows; test rows are
-    never used. Spark stops on relative loss improvement below ``tol``.
+    never used. The model keeps the trees up to its best round.
     """
-    marked = df.withColumn(
-        "_validation", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1000)) < int(validation_share * 1000))
-    params = dict(PRESETS[preset])
-    params["maxIter"] = max_rounds
-    gbt = GBTClassifier(featuresCol=features, labelCol=label, seed=seed, lossType="logistic",
-                        validationIndicatorCol="_validation", validationTol=tol, **params)
-    return gbt.fit(marked.withColumn(label, F.col(label).cast("double")))
+    held = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1000)) < int(validation_share * 1000)
+    rows = _shaped(df, key, features, label).withColumn("held", held)
+    return fit_boosted_many(rows, key, 1, lambda pdf: ~pdf["held"].to_numpy(bool)[:, None],
+                            PRESETS[preset]._replace(rounds=max_rounds, patience=patience), ["held"],
+                            lambda pdf: pdf["held"].to_numpy(bool)[:, None], seed)[0]
 
 
-def predict_scores(model, df: DataFrame) -> DataFrame:
+def predict_scores(forest: Forest, df: DataFrame, features: str = "features") -> DataFrame:
     """The rows with ``prediction`` (0/1) and ``score`` (probability of class 1)."""
-    out = model.transform(df)
-    return out.withColumn("prediction", F.col("prediction").cast("int")).withColumn(
-        "score", vector_to_array(F.col("probability"))[1]).drop("rawPrediction", "probability")
+    arrays = vars(forest)
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = Forest.of(arrays)
+        for x in batches:
+            yield pd.Series(model.probability(np.stack(x)) if len(x) else np.zeros(0))
+
+    return df.withColumn("score", score(vector_to_array(features))).withColumn(
+        "prediction", (F.col("score") > 0.5).cast("int"))
+
+
+def fit_many(rows: DataFrame, key: str, n_models: int, member: Callable[[pd.DataFrame], np.ndarray],
+             learner: str = "logistic_regression", columns: list[str] | None = None, l2: float = 1.0,
+             preset: str = "credit") -> np.ndarray:
+    """``n_models`` models that ``member`` gives their rows to, along the first axis of an array."""
+    if learner == "logistic_regression":
+        return fit_logistic_many(rows, n_models, member, l2=l2, columns=columns)
+    if learner != "boosted_trees":
+        raise ValueError(f"learner must be one of {LEARNERS}")
+    models = fit_boosted_many(rows, key, n_models, member, PRESETS[preset], columns or [])
+    models[:] = [vars(m) for m in models]  # plain arrays travel to tasks
+    return models
+
+
+def probability(x: np.ndarray, models: np.ndarray) -> np.ndarray:
+    """(rows x models) probabilities of class 1 under models from ``fit_many``."""
+    if models.dtype != object:
+        return logistic_probability(x, models.T)
+    return np.stack([Forest.of(m).probability(x) for m in models], axis=1)
 
 
 def _design(pdf: pd.DataFrame) -> np.ndarray:

@@ -10,7 +10,7 @@ fold's training set. Rows are never removed at prediction time.
 Work is shared the way the search allows: detector scores depend on neither
 share nor side (the one-class boundary depends on the share), so each setting
 is scored once for all folds in one grouped pass, and all (candidate, fold)
-classifiers are fitted together by ``learn.fit_logistic_many``.
+classifiers are fitted together by ``learn.fit_many``.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -67,11 +68,16 @@ def detector_scores(points: DataFrame, key: str, detector: str, params: dict, co
 def setting_key(c: dict) -> str:
     """Candidates with the same key share detector scores.
 
-    Scores depend on the detector and its settings only; each candidate then
-    flags its own share by the score quantile. The one-class boundary is fitted
-    once per setting at the mean share of the candidates that use it.
+    Scores depend on the detector and its settings, each candidate flagging its own share by the score quantile.
+    Only the one-class boundary is drawn for a share, so each share of it is a setting of its own.
     """
-    return json.dumps([c["detector"], sorted((c.get("params") or {}).items())])
+    own_share = float(c["contamination"]) if c["detector"] == "ocsvm" else None
+    return json.dumps([c["detector"], sorted((c.get("params") or {}).items()), own_share])
+
+
+def flag_key(c: dict) -> str:
+    """Candidates with the same key flag the same rows; they differ at most in the side they clean."""
+    return json.dumps([setting_key(c), float(c["contamination"])])
 
 
 def privileged_values(train_predictions: DataFrame, group: str) -> dict:
@@ -90,38 +96,47 @@ def on_side(group_value: F.Column, side: str, privileged: dict) -> F.Column:
     return group_value.isin(*wanted) if wanted else F.lit(False)
 
 
+def flagged_rows(points: DataFrame, key: str, candidates: Sequence[dict], by: Sequence[str], seed: int = 42) -> DataFrame:
+    """(key, by..., flag) for every row that a detector flags at a candidate's share; ``flag`` is its ``flag_key``."""
+    by = list(by)
+    settings: dict[str, dict[str, dict]] = {}
+    for c in candidates:
+        settings.setdefault(setting_key(c), {})[flag_key(c)] = c
+
+    def flags(members: dict[str, dict]) -> DataFrame:
+        first = next(iter(members.values()))
+        shares = {name: 1.0 - float(c["contamination"]) for name, c in members.items()}
+        scores = cut_lineage(detector_scores(points.select(key, *by, "x"), key, first["detector"],
+                                             first.get("params") or {}, float(first["contamination"]), by, seed))
+        # Every share of a setting is cut in the same passes over its scores: one row per fold and share.
+        cuts = grouped_quantiles(scores, by, "anomaly_score", sorted(set(shares.values())))
+        options = F.array(*[F.struct(F.lit(name).alias("flag"), F.lit(q).alias("q")) for name, q in shares.items()])
+        return (scores.select(key, *by, "anomaly_score", F.explode(options).alias("_option"))
+                .select(key, *by, "anomaly_score", "_option.*")
+                .join(F.broadcast(cuts), [*by, "q"]).where(F.col("anomaly_score") > F.col("value")).select(key, *by, "flag"))
+
+    with ThreadPoolExecutor(SETTINGS_AT_ONCE) as pool:
+        return reduce(DataFrame.unionByName, pool.map(flags, settings.values()))
+
+
 def removal_flags(points: DataFrame, key: str, candidates: Sequence[dict], by: Sequence[str],
-                  group_col: str, privileged: dict, seed: int = 42, all_flagged: bool = False) -> DataFrame:
+                  group_col: str, privileged: dict, seed: int = 42, all_flagged: bool = False,
+                  flagged: DataFrame | None = None) -> DataFrame:
     """(key, by..., candidate) for every row each candidate removes from its training set.
 
     With ``all_flagged`` every row the detector flags is returned, with
     ``on_side`` telling whether the candidate's side makes it a removal.
+    ``flagged`` are the rows of ``flagged_rows``, if they are known.
     """
     by = list(by)
-    groups = points.select(key, *by, group_col)
-    settings: dict[str, list[int]] = {}
-    for idx, c in enumerate(candidates):
-        settings.setdefault(setting_key(c), []).append(idx)
-
-    def removals(members: list[int]) -> DataFrame:
-        first = candidates[members[0]]
-        shares = [float(candidates[i]["contamination"]) for i in members]
-        scores = cut_lineage(detector_scores(points.select(key, *by, "x"), key, first["detector"],
-                                             first.get("params") or {}, float(np.mean(shares)), by, seed))
-        # Every share of a setting is cut in the same passes over its scores: one row per fold and share.
-        cuts = grouped_quantiles(scores, by, "anomaly_score", sorted({1.0 - s for s in shares}))
-        options = F.array(*[F.struct(F.lit(i).alias("candidate"), F.lit(1.0 - s).alias("q"),
-                                     on_side(F.col(group_col), candidates[i]["side"], privileged).alias("on_side"))
-                            for i, s in zip(members, shares, strict=True)])
-        flagged = (scores.join(groups, [key, *by])
-                   .select(key, *by, "anomaly_score", F.explode(options).alias("_option"))
-                   .select(key, *by, "anomaly_score", "_option.*")
-                   .join(F.broadcast(cuts), [*by, "q"]).where(F.col("anomaly_score") > F.col("value")))
-        return (flagged.select(key, *by, "candidate", "on_side") if all_flagged
-                else flagged.where("on_side").select(key, *by, "candidate"))
-
-    with ThreadPoolExecutor(SETTINGS_AT_ONCE) as pool:
-        return reduce(DataFrame.unionByName, pool.map(removals, settings.values()))
+    if flagged is None:
+        flagged = flagged_rows(points, key, candidates, by, seed)
+    options = F.array(*[F.struct(F.lit(flag_key(c)).alias("flag"), F.lit(i).alias("candidate"),
+                                 on_side(F.col(group_col), c["side"], privileged).alias("on_side"))
+                        for i, c in enumerate(candidates)])
+    known = flagged.join(points.select(key, *by, group_col), [key, *by]).select(
+        key, *by, F.explode(F.filter(options, lambda o: o["flag"] == F.col("flag"))).alias("o")).select(key, *by, "o.candidate", "o.on_side")
+    return known if all_flagged else known.where("on_side").drop("on_side")
 
 
 def _fold_members(folds: np.ndarray, n_candidates: int, k: int, whole: bool = False) -> np.ndarray:
@@ -150,6 +165,20 @@ def _fold_points(train: DataFrame, key: str, group_col: str, k: int, repeats: in
     return folds, cut_lineage(points)
 
 
+class SearchRows(NamedTuple):
+    """Folds, each fold's training rows, and the rows each detector flags there: all that learners and sides share."""
+
+    folds: DataFrame
+    points: DataFrame
+    flagged: DataFrame
+
+
+def search_rows(train: DataFrame, key: str, group_col: str, candidates: Sequence[dict], k: int = 5, repeats: int = 1,
+                seed: int = 42, refit: bool = True) -> SearchRows:
+    folds, points = _fold_points(train, key, group_col, k, repeats, seed, whole=refit)
+    return SearchRows(folds, points, cut_lineage(flagged_rows(points, key, candidates, ["repeat", "model_fold"], seed)))
+
+
 def removal_report(train: DataFrame, key: str, group_col: str, candidates: Sequence[dict], privileged: dict,
                    k: int = 5, repeats: int = 1, seed: int = 42,
                    candidate_ids: Sequence[int] | None = None) -> DataFrame:
@@ -210,18 +239,23 @@ def fair_grid_search(train: DataFrame, key: str, group_col: str, candidates: Seq
 
 def search_and_refit(train: DataFrame, key: str, group_col: str, candidates: Sequence[dict], privileged: dict,
                      k: int = 5, repeats: int = 1, seed: int = 42, l2: float = 1.0,
-                     candidate_ids: Sequence[int] | None = None, refit: bool = True) -> tuple[DataFrame, np.ndarray]:
+                     candidate_ids: Sequence[int] | None = None, refit: bool = True,
+                     learner: str = "logistic_regression", preset: str = "credit",
+                     shared: SearchRows | None = None) -> tuple[DataFrame, np.ndarray]:
     """``fair_grid_search`` together with every candidate's classifier on all training rows.
 
     The full training set is one more fold to the detectors and the classifiers, so the refit takes no passes
-    of its own. Returns (search scores, weights with a row per candidate; none without ``refit``).
+    of its own. ``shared`` are the folds and flags of an earlier search on the same rows (``search_rows``).
+    Returns (search scores, models with one per candidate; none without ``refit``).
     """
     ids = list(candidate_ids) if candidate_ids is not None else list(range(len(candidates)))
-    folds, points = _fold_points(train, key, group_col, k, repeats, seed, whole=refit)
+    if shared is None:
+        shared = search_rows(train, key, group_col, candidates, k, repeats, seed, refit)
+    folds, points, flagged = shared
     folds_wide = folds.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("repeat", "fold"))).alias("_f"))
     rows = train.join(folds_wide, key).withColumn("folds", F.transform("_f", lambda s: s["fold"])).drop("_f")
     rows = cut_lineage(rows)
-    removed = removal_flags(points, key, candidates, ["repeat", "model_fold"], group_col, privileged, seed)
+    removed = removal_flags(points, key, candidates, ["repeat", "model_fold"], group_col, privileged, flagged=flagged)
     n_models_per = repeats * k + refit
     turn = F.when(F.col("model_fold") == k, repeats * k).otherwise(F.col("repeat") * k + F.col("model_fold"))
     model_id = F.col("candidate") * n_models_per + turn
@@ -239,11 +273,11 @@ def search_and_refit(train: DataFrame, key: str, group_col: str, candidates: Seq
                 mask[i, np.asarray(gone, dtype=int)] = False
         return mask
 
-    weights = learn.fit_logistic_many(rows, n_c * n_models_per, member, l2=l2, columns=["folds", "removed"])
-    shared = rows.sparkSession.sparkContext.broadcast(weights)
+    weights = learn.fit_many(rows, key, n_c * n_models_per, member, learner, ["folds", "removed"], l2, preset)
+    sent = rows.sparkSession.sparkContext.broadcast(weights)
 
     def validate(batches):
-        w_all = shared.value
+        w_all = sent.value
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -257,7 +291,7 @@ def search_and_refit(train: DataFrame, key: str, group_col: str, candidates: Seq
                     if not sel.any():
                         continue
                     models = [c * n_models_per + r * k + f for c in range(n_c)]
-                    p = learn.logistic_probability(x[sel], w_all[models].T)
+                    p = learn.probability(x[sel], w_all[models])
                     kinds = pd.DataFrame((p > 0.5).astype(int)).groupby([label[sel], group[sel]])
                     ones = kinds.sum()
                     for prediction, counts in ((1, ones), (0, ones.rsub(kinds.size(), axis=0))):
@@ -310,7 +344,7 @@ def fit_filtered(train: DataFrame, key: str, group_col: str, candidates: Sequenc
                 mask[i, np.asarray(gone, dtype=int)] = False
         return mask
 
-    weights = learn.fit_logistic_many(rows, n_c, member, l2=l2, columns=["removed"])
+    weights = learn.fit_many(rows, key, n_c, member, columns=["removed"], l2=l2)
     return weights, removed
 
 
@@ -325,7 +359,7 @@ def predict_many(rows: DataFrame, weights: np.ndarray, key: str, keep: Sequence[
             if pdf.empty:
                 continue
             x = np.stack(pdf["x"].to_numpy())
-            p = learn.logistic_probability(x, w.T)
+            p = learn.probability(x, w)
             parts = []
             for m in range(w.shape[0]):
                 part = pdf[[key, *keep]].copy()

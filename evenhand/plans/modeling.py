@@ -147,20 +147,20 @@ def train_boosted(spark: SparkSession, base: str) -> DataFrame:
     results = None
     for dataset, info in DATASETS.items():
         model, train, test = prepared_split(spark, base, dataset)
-        gbt = learn.train_boosted(train, info["preset"])
-        pred = learn.predict_scores(gbt, test)
-        summary = _test_metrics(pred, dataset, {"trees": gbt.getNumTrees, "train_rows": train.count(),
+        trees = learn.train_boosted(train, info["spec"].key, info["preset"])
+        pred = learn.predict_scores(trees, test)
+        summary = _test_metrics(pred, dataset, {"trees": len(trees.roots), "train_rows": train.count(),
                                                 "test_rows": test.count()})
         results = summary if results is None else results.unionByName(summary)
     return results
 
 
 def train_early_stopping(spark: SparkSession, base: str) -> DataFrame:
-    """Credit boosted trees stopped on validation loss from training rows; trees used and test metrics."""
+    """Credit boosted trees stopped after 100 rounds without a better validation AUC; trees used and test metrics."""
     model, train, test = prepared_split(spark, base, "credit")
-    gbt = learn.train_early_stopping(train, "app_id")
-    pred = learn.predict_scores(gbt, test)
-    return _test_metrics(pred, "credit", {"trees": gbt.getNumTrees, "max_trees": learn.EARLY_STOPPING_ROUNDS})
+    trees = learn.train_early_stopping(train, "app_id")
+    pred = learn.predict_scores(trees, test)
+    return _test_metrics(pred, "credit", {"trees": len(trees.roots), "max_trees": learn.EARLY_STOPPING_ROUNDS})
 
 
 def predict_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -170,8 +170,8 @@ def predict_scores(spark: SparkSession, base: str) -> DataFrame:
     everything = everything.withColumn(
         "label", F.when(F.col("classification") == 1, 1).when(F.col("classification") == 2, 0).cast("int"))
     model, train, _ = prepared_split(spark, base, "credit")
-    gbt = learn.train_boosted(train, "credit")
-    scored = learn.predict_scores(gbt, model.transform(everything))
+    trees = learn.train_boosted(train, "app_id", "credit")
+    scored = learn.predict_scores(trees, model.transform(everything))
     return scored.select("app_id", "prediction", "score", F.col("label").isNotNull().alias("labelled"))
 
 
@@ -195,8 +195,8 @@ def baseline_model(spark: SparkSession, base: str) -> DataFrame:
         split = split_rows(encoded, spec, info["group"])
         feats = [f"num_{c}" for c in numbers] + [feature_name(c, lv) for c, lvs in levels.items() for lv in lvs]
         assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(split)
-        gbt = learn.train_boosted(assembled.where(F.col("split") == "train"), info["preset"])
-        pred = learn.predict_scores(gbt, assembled.where(F.col("split") == "test"))
+        trees = learn.train_boosted(assembled.where(F.col("split") == "train"), spec.key, info["preset"])
+        pred = learn.predict_scores(trees, assembled.where(F.col("split") == "test"))
         out = pred.select(F.lit(dataset).alias("dataset"), F.col(spec.key).cast("long").alias("row_id"),
                           "label", "prediction", "score")
         results = out if results is None else results.unionByName(out)
