@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -146,6 +146,19 @@ class Forest:
         vars(forest).update(arrays)
         return forest
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the nodes as a table; ``root`` marks where a tree starts."""
+        nodes = pd.DataFrame({name: getattr(self, name) for name in ("feature", "threshold", "left", "value")})
+        nodes = nodes.assign(node=np.arange(len(nodes)), root=np.isin(np.arange(len(nodes)), self.roots))
+        spark.createDataFrame(nodes.astype({"feature": int, "left": int}), "feature int, threshold double, left int, value double, "
+                              "node int, root boolean").coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Forest:
+        nodes = spark.read.parquet(path).orderBy("node").toPandas()
+        return cls.of({"roots": np.flatnonzero(nodes["root"]).astype(np.int32), "feature": nodes["feature"].to_numpy(np.int16),
+                       **{name: nodes[name].to_numpy() for name in ("threshold", "left", "value")}})
+
     def margins(self, x: np.ndarray) -> np.ndarray:
         node = np.tile(self.roots, (len(x), 1))
         row = np.arange(len(x))[:, None]

@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .boosting import Forest, Settings, fit_boosted_many
@@ -40,8 +40,13 @@ def _everyone(pdf: pd.DataFrame) -> np.ndarray:
     return np.ones((len(pdf), 1), bool)
 
 
+def _array(df: DataFrame, features: str) -> Column:
+    """Features as an array, whether they are one already or a vector."""
+    return F.col(features) if df.schema[features].dataType.typeName() == "array" else vector_to_array(features)
+
+
 def _shaped(df: DataFrame, key: str, features: str, label: str) -> DataFrame:
-    return df.select(key, vector_to_array(features).alias("x"), F.col(label).cast("int").alias("label"))
+    return df.select(key, _array(df, features).alias("x"), F.col(label).cast("int").alias("label"))
 
 
 def train_boosted(df: DataFrame, key: str, preset: str = "credit", seed: int = 42, features: str = "features",
@@ -75,7 +80,7 @@ def predict_scores(forest: Forest, df: DataFrame, features: str = "features") ->
         for x in batches:
             yield pd.Series(model.probability(np.stack(x)) if len(x) else np.zeros(0))
 
-    return df.withColumn("score", score(vector_to_array(features))).withColumn(
+    return df.withColumn("score", score(_array(df, features))).withColumn(
         "prediction", (F.col("score") > 0.5).cast("int"))
 
 

@@ -233,20 +233,28 @@ def fair_grid_search(train: DataFrame, key: str, group_col: str, candidates: Seq
     and ``xd`` (detector features: no label, no sensitive attribute).
     Returns (candidate_id, repeat, fold, metric, value).
     """
-    return search_and_refit(train, key, group_col, candidates, privileged, k, repeats, seed, l2, candidate_ids,
-                            refit=False)[0]
+    return search_candidates(train, key, group_col, candidates, privileged, k, repeats, seed, l2, candidate_ids,
+                             refit=False).scores
 
 
-def search_and_refit(train: DataFrame, key: str, group_col: str, candidates: Sequence[dict], privileged: dict,
+class Search(NamedTuple):
+    """``scores`` per candidate, repeat and fold; ``models`` by candidate and fold, the last one of all rows after a
+    refit; ``folds`` has each row's fold of every repeat."""
+
+    scores: DataFrame
+    models: np.ndarray
+    folds: DataFrame
+
+
+def search_candidates(train: DataFrame, key: str, group_col: str, candidates: Sequence[dict], privileged: dict,
                      k: int = 5, repeats: int = 1, seed: int = 42, l2: float = 1.0,
                      candidate_ids: Sequence[int] | None = None, refit: bool = True,
                      learner: str = "logistic_regression", preset: str = "credit",
-                     shared: SearchRows | None = None) -> tuple[DataFrame, np.ndarray]:
-    """``fair_grid_search`` together with every candidate's classifier on all training rows.
+                     shared: SearchRows | None = None) -> Search:
+    """Cross-validate every candidate, and fit its classifier on all training rows too with ``refit``.
 
     The full training set is one more fold to the detectors and the classifiers, so the refit takes no passes
     of its own. ``shared`` are the folds and flags of an earlier search on the same rows (``search_rows``).
-    Returns (search scores, models with one per candidate; none without ``refit``).
     """
     ids = list(candidate_ids) if candidate_ids is not None else list(range(len(candidates)))
     if shared is None:
@@ -306,7 +314,28 @@ def search_and_refit(train: DataFrame, key: str, group_col: str, candidates: Seq
     scores = candidate_scores(counts, ["candidate", "repeat", "fold"], "n").withColumn(
         "candidate_id", F.element_at(F.array(*[F.lit(int(i)) for i in ids]), F.col("candidate") + 1)).select(
         "candidate_id", "repeat", "fold", "metric", "value")
-    return scores, weights[repeats * k::n_models_per] if refit else weights[:0]
+    return Search(scores, weights.reshape(n_c, n_models_per, *weights.shape[1:]), rows.select(key, "folds"))
+
+
+def cross_predictions(rows: DataFrame, key: str, search: Search, candidate: int, keep: Sequence[str] = ()) -> DataFrame:
+    """(key, keep..., score, prediction) of every row by the candidate's model of the first repeat that never saw it."""
+    models = search.models[candidate]
+    sent = rows.sparkSession.sparkContext.broadcast(models)
+
+    def predict(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            fold = np.stack(pdf["folds"].to_numpy())[:, 0]
+            score = np.zeros(len(pdf))
+            for f in np.unique(fold):
+                score[fold == f] = learn.probability(np.stack(pdf["x"][fold == f].to_numpy()), sent.value[f:f + 1])[:, 0]
+            yield pdf[[key, *keep]].assign(score=score, prediction=(score > 0.5).astype(int))
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(key, *keep).schema.fields)
+    return rows.select(key, *keep, "x").join(search.folds, key).mapInPandas(predict, f"{fields}, score double, prediction int")
+
+
 
 
 def candidate_scores(preds: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:

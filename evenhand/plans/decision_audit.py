@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.strings import norm_code
 from ..operators import fairness as fair
 from ..operators import metrics as met
+from ..operators.asof import version_as_of
 from ..operators.bootstrap import COUNTS, aod_intervals
+from ..operators.gap_sources import explained_gaps
+from ..operators.profile import string_columns
 from ..session import cut_lineage
 from ..sources.decisions import decision_age_bins as _age_bins
 from ..sources.decisions import decision_audit_rows as _audit_rows
@@ -203,6 +207,21 @@ def decision_rate_drift(spark: SparkSession, base: str) -> DataFrame:
     ).withColumn("rate_change", F.col("selection_rate") - F.col("previous_rate"))
 
 
+def decision_gap_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each status/sex group's approval gap every application attribute explains, per decision model.
+
+    A decision is traced to the application version it saw. ``expected_rate`` is what the group would get if each
+    of its members were approved as often as all applicants with the same attribute value.
+    """
+    applications = read_table(spark, base, "loan_applications")
+    attributes = [c for c in string_columns(applications) if c not in ("credit_amount", "status_sex", "remarks")]
+    versions = applications.select("app_id", "version", "updated_at", *[norm_code(c).alias(c) for c in attributes])
+    decisions = _audit_rows(read_table(spark, base, "decisions"), columns=[
+        "decision_id", "app_id", "model_id", "decided_at", "prediction", "status_sex"]).where("status_sex is not null")
+    seen = version_as_of(decisions, versions, "app_id", "decided_at", "version", "updated_at")
+    return explained_gaps(seen, attributes, "status_sex", ["model_id"])
+
+
 def _counts_by_model(spark: SparkSession, base: str) -> DataFrame:
     return met.confusion_counts(_audit(spark, base, "model_id", "label", "prediction"), ["model_id"])
 
@@ -607,3 +626,25 @@ SELECT model_id, attribute, group_value, month, n, selection_rate,
 FROM m
 WINDOW w AS (PARTITION BY model_id, attribute, group_value ORDER BY month)
 """
+
+_GAP_ATTRIBUTES = ("checking_status", "credit_history", "purpose", "savings", "employment_since", "other_debtors", "property",
+                   "other_installment_plans", "housing", "job", "telephone", "foreign_worker")
+
+DECISION_GAP_SOURCES_SQL = """
+WITH d AS (
+  SELECT DISTINCT decision_id, app_id, model_id, decided_at, decision AS prediction, upper(trim(status_sex)) AS status_sex
+  FROM decisions WHERE outcome IS NOT NULL AND status_sex IS NOT NULL),
+a AS (SELECT DISTINCT app_id, version, updated_at, """ + ", ".join(f"upper(trim({c})) AS {c}" for c in _GAP_ATTRIBUTES) + """
+      FROM loan_applications),
+seen AS (
+  SELECT d.decision_id, d.model_id, d.status_sex, d.prediction, a.* FROM d JOIN a USING (app_id)
+  QUALIFY row_number() OVER (PARTITION BY decision_id ORDER BY a.updated_at <= decided_at DESC,
+                             CASE WHEN a.updated_at <= decided_at THEN -a.version ELSE a.version END) = 1),
+long AS (""" + " UNION ALL ".join(
+    f"SELECT model_id, '{c}' AS attribute, {c} AS value, status_sex, prediction FROM seen" for c in _GAP_ATTRIBUTES) + """),
+rated AS (SELECT *, avg(prediction) OVER (PARTITION BY model_id, attribute, value) AS value_rate,
+                 avg(prediction) OVER (PARTITION BY model_id, attribute) AS whole_rate FROM long)
+SELECT model_id, attribute, status_sex, count(*) AS rows, avg(prediction) AS approval_rate,
+       avg(value_rate) AS expected_rate, avg(whole_rate) AS model_rate
+FROM rated GROUP BY ALL
+"""

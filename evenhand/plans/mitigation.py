@@ -26,7 +26,10 @@ from ..operators import metrics as met
 from ..operators import mitigate as mit
 from ..operators import search as srch
 from ..operators.anomaly.agreement import flag_agreement
-from ..session import cut_lineage
+from ..operators.prepare import Preparer
+from ..session import cut_lineage, work_path
+from ..sources.decisions import decision_audit_rows
+from ..sources.delimited import write_table
 from ..sources.search_scores import load_search_scores
 from ..sources.tables import read_table
 from . import modeling as md
@@ -337,8 +340,9 @@ def mitigation_report(spark: SparkSession, base: str, dataset: str, folds: int =
     side = fair.removal_side(fair.privileged_groups(rates), rates).first()["side"]
     grid = "default_priv" if side == "privileged" else "default"
     cands = load_candidates(spark, base, grid)
-    cv, weights = mit.search_and_refit(train, key, group_col, cands, privileged, k=folds,
-                                       candidate_ids=[c["candidate_id"] for c in cands])
+    cv, models, _ = mit.search_candidates(train, key, group_col, cands, privileged, k=folds,
+                                          candidate_ids=[c["candidate_id"] for c in cands])
+    weights = models[:, -1]
     summary = srch.cv_summary(cv.withColumn("run_id", F.lit(0)))
     best_id = srch.best_candidates(summary).where(F.col("target") == "aod").first()["candidate_id"]
     per_cand = cut_lineage(report_metrics(_predictions(test, weights, key, group_col), ["model"]))
@@ -359,6 +363,115 @@ def mitigation_report(spark: SparkSession, base: str, dataset: str, folds: int =
         "metric", "base", "initial", "cv_best", "test_best")
 
 
+def _sides(preds: DataFrame) -> tuple[dict, str]:
+    """(which groups are privileged, the side to clean) from a model's predictions on its training rows."""
+    rates = fair.selection_rates(preds, ["group"])
+    privileged = fair.privileged_groups(rates)
+    return ({r["group_value"]: bool(r["privileged"]) for r in privileged.collect()},
+            fair.removal_side(privileged, rates).first()["side"])
+
+
+def _wide_scores(preds: DataFrame) -> dict[int, dict[str, float]]:
+    """aod, eod and f1_macro of each model's predictions."""
+    found: dict[int, dict[str, float]] = {}
+    for r in mit.candidate_scores(preds, ["model"]).collect():
+        found.setdefault(r["model"], {})[r["metric"]] = r["value"]
+    return found
+
+
+def mitigation_options(spark: SparkSession, base: str, folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """The credit mitigation for every learner, detector view and target metric, compared on held-out applications.
+
+    A row names the candidate that wins the cross-validation by its target, its cross-validated means, what it
+    measures on the test rows after a refit, and the same learner without removal. Detectors run once per view:
+    both learners and both grids clean the same flagged rows, each on its own side. Every candidate's scores per
+    fold are also written as a delimited table with a header.
+    """
+    key, dataset = md.CREDIT_SPEC.key, "credit"
+    train, test, group_col = search_inputs(spark, base, dataset, "status_sex")
+    grids = {side: load_candidates(spark, base, grid) for side, grid in
+             (("unprivileged", "default"), ("privileged", "default_priv"))}
+    plain = {}
+    for learner in learn.LEARNERS:
+        model = learn.fit_many(train, key, 1, _all_true(1), learner, preset=dataset)
+        plain[learner] = (*_sides(_predictions(train, model, key, group_col)), _wide_scores(_predictions(test, model, key, group_col))[0])
+    needed = [c for side in {side for _, side, _ in plain.values()} for c in grids[side]]
+    test_rows, out, logged = test.count(), [], None
+    for shown in (False, True):
+        rows = train.withColumn("xd", F.col("x")) if shown else train
+        shared = mit.search_rows(rows, key, group_col, needed, folds)
+        for learner, (privileged, side, unmitigated) in plain.items():
+            cands = grids[side]
+            ids = [c["candidate_id"] for c in cands]
+            search = mit.search_candidates(rows, key, group_col, cands, privileged, folds, candidate_ids=ids,
+                                           learner=learner, preset=dataset, shared=shared)
+            scores = cut_lineage(search.scores)
+            summary = srch.cv_summary(scores.withColumn("run_id", F.lit(0)))
+            means: dict[int, dict[str, float]] = {}
+            for r in summary.collect():
+                means.setdefault(r["candidate_id"], {})[r["metric"]] = r["mean"]
+            winners = {r["target"]: r["candidate_id"] for r in srch.best_candidates(summary).collect()}
+            chosen = sorted(set(winners.values()))
+            tested = _wide_scores(_predictions(test, search.models[[ids.index(c) for c in chosen], -1], key, group_col))
+            for target, candidate in winners.items():
+                found = [means[candidate], unmitigated, tested[chosen.index(candidate)]]
+                cv, before, after = ([scores_of[m] for m in srch.SEARCH_METRICS] for scores_of in found)
+                out.append((learner, shown, target, candidate, *cv, test_rows, *before, *after))
+            part = scores.select(F.lit(learner).alias("learner"), F.lit(shown).alias("attribute_shown"), "*")
+            logged = part if logged is None else logged.unionByName(part)
+    write_table(logged, work_path(spark, "mitigation_options"))
+    measured = [f"{prefix}{m} double" for prefix in ("cv_", "base_", "") for m in srch.SEARCH_METRICS]
+    return spark.createDataFrame(out, ", ".join([
+        "learner string, attribute_shown boolean, target string, candidate_id long", *measured[:3], "test_rows long", *measured[3:]]))
+
+
+def mitigated_against_live(spark: SparkSession, base: str, grid: str = "default", folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """Each live decision model against a mitigated classifier, on the same past decisions.
+
+    All labelled applications are searched for the removal setting with the smallest cross-validated AOD. An
+    application is then predicted by that setting's model of the folds without it, so no model judges rows it has
+    learned from; missing values are filled without looking at labels.
+    """
+    key, group_col = md.CREDIT_SPEC.key, "group_status_sex"
+    rows = cut_lineage(md.credit_model_rows(spark, base))
+    prepared = Preparer(md.CREDIT_SPEC, "status_sex").fit(rows)
+    names = prepared.feature_names
+    seen = [n for n in names if not any(n == s or n.startswith(f"{s}_") for s in md.CREDIT_SPEC.sensitive)]
+    inputs = cut_lineage(prepared.transform(rows).select(
+        key, "label", group_col, F.array(*names).alias("x"), F.array(*seen).alias("xd")))
+    _, privileged = initial_model(inputs, key, group_col)
+    cands = load_candidates(spark, base, grid)
+    ids = [c["candidate_id"] for c in cands]
+    search = mit.search_candidates(inputs, key, group_col, cands, privileged, folds, candidate_ids=ids, refit=False)
+    summary = srch.cv_summary(search.scores.withColumn("run_id", F.lit(0)))
+    best = srch.best_candidates(summary).where("target = 'aod'").first()["candidate_id"]
+    predicted = cut_lineage(mit.cross_predictions(inputs, key, search, ids.index(best)).select(
+        key, F.col("prediction").alias("mitigated")))
+    decisions = decision_audit_rows(read_table(spark, base, "decisions"), columns=[
+        "decision_id", "app_id", "model_id", "label", "prediction", "status_sex"]).where("status_sex is not null")
+    return compare_with_live(decisions, predicted, best)
+
+
+def compare_with_live(decisions: DataFrame, predicted: DataFrame, candidate_id: int) -> DataFrame:
+    """Fairness gaps and F1 per ``model_id`` of recorded and mitigated predictions, both against the outcome.
+
+    ``predicted`` has one ``mitigated`` prediction per app_id; decisions on other applications do not count. The
+    decisions are counted before anything is compared, so a hot application is no burden beyond the join.
+    """
+    kinds = decisions.join(predicted, "app_id").groupBy(
+        "model_id", "label", F.col("status_sex").alias("group"), "prediction", "mitigated").agg(F.count(F.lit(1)).alias("n"))
+    views = F.explode(F.array(F.struct(F.lit("live").alias("view"), F.col("prediction")),
+                              F.struct(F.lit("mitigated").alias("view"), F.col("mitigated").alias("prediction")))).alias("v")
+    counts = cut_lineage(kinds.select("model_id", "label", "group", "n", views).select("model_id", "label", "group", "n", "v.*"))
+    scores = mit.candidate_scores(counts, ["model_id", "view"], "n")
+    measured = [F.max(F.when((F.col("view") == view) & (F.col("metric") == m), F.col("value"))).alias(f"{view}_{m}")
+                for view in ("live", "mitigated") for m in srch.SEARCH_METRICS]
+    sizes = counts.where("view = 'live'").groupBy("model_id").agg(F.sum("n").alias("rows"))
+    return sizes.join(scores.groupBy("model_id").agg(*measured), "model_id").select(
+        "model_id", "rows", F.lit(candidate_id).cast("long").alias("candidate_id"),
+        *[f"{view}_{m}" for view in ("live", "mitigated") for m in srch.SEARCH_METRICS])
+
+
 def model_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Baseline, preprocessed, cross-validation winner and best test candidate for the credit data."""
     return mitigation_report(spark, base, "credit").select(

@@ -43,7 +43,7 @@ AUDIT_SOURCES = {
     "score": "score", "status_sex": "status_sex", "age_bin": "age", "foreign_worker": "foreign_worker",
 }
 # Columns that callers get only by name.
-EXTRA_SOURCES = {"channel": "channel"}
+EXTRA_SOURCES = {"channel": "channel", "decided_at": "decided_at"}
 
 
 def decision_audit_rows(decisions: DataFrame, applications: DataFrame | None = None,
@@ -80,6 +80,7 @@ def decision_audit_rows(decisions: DataFrame, applications: DataFrame | None = N
         "age_bin": bin_by_splits("age", CREDIT_AGE_SPLITS),
         "foreign_worker": norm_code("foreign_worker"),
         "channel": F.col("channel"),
+        "decided_at": F.col("decided_at"),
     }
     rows = base.select(*[exprs[c].alias(c) for c in wanted])
     if applications is None:
