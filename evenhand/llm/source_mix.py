@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from evenhand.llm.common import stored, with_small, word_count
 
+#: Seeds that each source can choose from.
+DRAWS = 64
+
 
 def source_targets(sizes: DataFrame, weight: Column, most_repeats: int = 3) -> DataFrame:
     """Adds to one row per source (``source``, ``size``) its ``weight``, ``target`` and ``rate``.
@@ -45,8 +48,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The rows of ``docs`` as ``row``, with ``size``, ``source_size``, ``target``, ``rate`` and ``copies``.
 
     Size is the number of words, 0 for a null text. A source's rate is its target over its size; each of its
-    documents is taken floor(rate) times, and once more when a hash of the seed, its id and its text falls
-    below the fraction, so reruns agree. A null source is a source of its own; a source without any words
+    documents is taken floor(rate) times, and once more when a hash of a seed, its id and its text falls
+    below the fraction. Each source takes the one of ``DRAWS`` seeds that brings its words nearest to the target, so
+    that small sources come near it too, and reruns agree. A null source is a source of its own; a source without any words
     has rate 0. Rows that repeat an id and a text are taken alike. An empty table gives an empty result.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
@@ -58,11 +62,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col("size").alias("source_size"), "target", "rate")
     keyed = rows.withColumns({"_none": F.col("source").isNull(), "_source": F.coalesce("source", F.lit("")),
                               "size": word_count(F.col("_text"))})
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_id", "_text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    known = with_small(keyed, targets, ["_none", "_source"], "inner").withColumn("_mark", F.xxhash64("_id", "_text"))
     whole = F.floor("rate")
-    copies = whole + (draw < F.col("rate") - whole).cast("long")
-    return (with_small(keyed, targets, ["_none", "_source"], "inner")
-            .select("row", "size", "source_size", "target", "rate", copies.cast("int").alias("copies")))
+
+    def copies(turn: Column) -> Column:
+        draw = F.pmod(F.xxhash64(F.lit(seed), turn, "_mark"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        return whole + (draw < F.col("rate") - whole).cast("long")
+
+    off = F.array(*[F.struct(F.abs(F.sum(F.col("size") * copies(F.lit(k))) - F.first("target")).alias("off"), F.lit(k).alias("turn"))
+                    for k in range(DRAWS)])
+    turns = stored(known.groupBy("_none", "_source").agg(F.array_min(off)["turn"].alias("turn")), "source_draws")
+    return with_small(known, turns, ["_none", "_source"], "inner").select(
+        "row", "size", "source_size", "target", "rate", copies(F.col("turn")).cast("int").alias("copies"))
 
 
 def emit_copies(mixed: DataFrame) -> DataFrame:

@@ -32,6 +32,17 @@ def test_targets_share_the_excess_by_weight(spark):
     assert found["b"][2] == 3 and found["c"][2] in (2, 3) and found["a"][2] in (0, 1)
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(5)
+    rows = [(k, "w " * rng.randrange(1, 400), "abcdef"[k % 6], 0) for k in range(120)]
+    taken, target = defaultdict(int), {}
+    for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect():
+        assert r.copies in (int(r.rate), int(r.rate) + 1) and r.copies <= 3
+        taken[r.row.source] += r.size * r.copies
+        target[r.row.source] = r.target
+    assert all(abs(taken[s] - t) < 0.05 * t for s, t in target.items())
+
+
 def test_odd_rows_and_clashing_names_are_mixed(spark):
     docs = spark.createDataFrame(ODD, SCHEMA)
     assert emit_copies(mix_sources(docs)).columns == docs.columns
