@@ -208,7 +208,8 @@ def test_refit_within_the_search_trains_on_all_rows_but_the_removed(spark):
     rows = [(i, int(v[0] + rng.normal() > 0), "q", [float(t) for t in v], [float(t) for t in v[1:]]) for i, v in enumerate(x)]
     train = spark.createDataFrame(rows, "k long, label int, grp string, x array<double>, xd array<double>")
     cands = [{"detector": "robust_cov", "params": {}, "contamination": 0.2, "side": side} for side in ("privileged", "all")]
-    scores, weights = mit.search_and_refit(train, "k", "grp", cands, {"q": False}, k=3)
+    search = mit.search_candidates(train, "k", "grp", cands, {"q": False}, k=3)
+    scores, weights = search.scores, search.models[:, -1]
     plain = learn.fit_logistic_many(train, 1, lambda pdf: np.ones((len(pdf), 1), dtype=bool))
     assert weights.shape == (2, 4)
     assert np.allclose(weights[0], plain[0], atol=1e-6)     # no row is on the privileged side
