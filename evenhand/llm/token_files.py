@@ -95,8 +95,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     def id_type(batch: pa.RecordBatch) -> pa.DataType:
         return batch.schema.field("id").type
 
-    order = [F.col("id").asc_nulls_last(), F.col("text")]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Ranges are cut by id alone: their samples go to the driver, which must not get texts.
+    by_id = F.col("id").asc_nulls_last()
+    ordered = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
     _write_bytes(tokenize(ordered, "id", "text", tokenizer_file, end_id).mapInArrow(run, "block binary"), f"{folder}/shards")
     _write_bytes(rows.sparkSession.createDataFrame([(bytearray(shared),)], "block binary"), f"{folder}/dictionary")
     return folder

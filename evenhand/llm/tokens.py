@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from evenhand.llm.common import slices
 
 #: Words whose ids one worker remembers before the older half of them goes.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 
 #: Letters of western European languages, then ASCII marks but the apostrophe, which may start a piece of letters.
