@@ -51,9 +51,12 @@ def _labelled(spark: SparkSession, base: str, *columns: str) -> DataFrame:
                                       keep_all_columns=True)
 
 
-def current_applications(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert every application version into a keyed table and read the current rows back."""
-    target = work_path(spark, "current_applications")
+def current_applications(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Upsert every application version into a keyed table and read the current rows back.
+
+    ``target`` names a lasting table that later batches are merged into too; by default each run makes a new one.
+    """
+    target = target or work_path(spark, "current_applications")
     apps.upsert_current(spark, read_table(spark, base, "loan_applications"), target)
     return apps.read_current(spark, target, list(APPLICATION_COLUMNS))
 

@@ -6,6 +6,7 @@ and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,27 @@ def credit_batch_parse(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/records")
 
 
+def _feed_name(spark: SparkSession, source: str) -> str:
+    """A name that a feed keeps from run to run.
+
+    A folder keeps it while files arrive. A feed stored as one file is another feed once that file is replaced.
+    """
+    found = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime").limit(2).collect()
+    alone = len(found) == 1 and found[0]["path"].endswith(source.rstrip("/").rsplit("/", 1)[-1])
+    written = (found[0]["length"], found[0]["modificationTime"].timestamp()) if alone else ()
+    return hashlib.sha256(repr((source.rstrip("/"), *written)).encode()).hexdigest()[:16]
+
+
 def decisions_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the decision feed into a de-duplicated table and return the table."""
-    folder = work_path(spark, "decisions_feed")
-    ingest_decisions(spark, table_path(base, "decisions"), f"{folder}/table", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/table")
+    """Stream the decision feed into a de-duplicated table and return the table.
+
+    Table and progress lie in a folder that belongs to the feed, so a run after a stop continues where that one ended.
+    """
+    source = table_path(base, "decisions")
+    folder = work_path(spark, "decisions_feed", _feed_name(spark, source), unique=False)
+    schema = spark.read.parquet(source).schema
+    ingest_decisions(spark, source, f"{folder}/table", f"{folder}/checkpoint", schema)
+    return spark.read.schema(schema).parquet(f"{folder}/table")
 
 
 def _int_check(i: int) -> str:

@@ -7,20 +7,16 @@ application is the one with the greatest version, then the latest update.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.encoding import replace_values
 from ..functions.strings import norm_code
+from .versioned import BUCKET_COLUMN, TableVersion, newest_version, publish, read_version, write_part
 
 # Credit risk classes: 1 is good risk (favourable), 2 is bad risk.
 CLASSIFICATION_TO_LABEL = {1: 1, 2: 0}
 
-BUCKET_COLUMN = "key_bucket"
-
 
 def current_rows(df: DataFrame, key: str = "app_id",
                  order: tuple[str, ...] = ("version", "updated_at")) -> DataFrame:
@@ -72,35 +68,29 @@ def upsert_current(spark: SparkSession, batch: DataFrame, target: str, key: str
                    order: tuple[str, ...] = ("version", "updated_at"), buckets: int = 64) -> None:
     """Merge a batch of versions into a current-row table keyed by ``key``.
 
-    The target is Parquet partitioned by a hash bucket of the key. Only the
-    buckets the batch touches are read, merged and replaced (dynamic partition
-    overwrite), so the cost follows the batch, not the table. The merge keeps
-    the greatest order tuple per key, which is associative, commutative and
-    idempotent: batches may arrive in any order, a rerun changes nothing, and
-    a job stopped half way is repaired by running the same batch again. The
-    merged buckets are staged first, so the target is never read and written
-    by the same job.
+    Rows are stored by a hash bucket of the key. Only the buckets the batch
+    touches are read, merged and written anew, so the cost follows the batch,
+    not the table. The merge keeps the greatest order tuple per key, which is
+    associative, commutative and idempotent: batches may arrive in any order
+    and a rerun changes nothing. The merged buckets replace the old ones all
+    at once (see ``versioned``): a job stopped at any step leaves the table as
+    it was, and running the same batch again completes it. ``buckets`` is
+    fixed when the table is made; another number later raises ValueError.
     """
-    incoming = _bucketed(batch.select(*batch.columns), key, buckets)
-    try:
-        existing = spark.read.parquet(target)
-        have_target = True
-    except AnalysisException:
-        have_target = False
-    if have_target:
-        touched = incoming.select(BUCKET_COLUMN).distinct()
-        old = existing.join(touched, BUCKET_COLUMN, "left_semi").select(*incoming.columns)
-        combined = old.unionByName(incoming)
-    else:
-        combined = incoming
-    merged = current_rows(combined.drop(BUCKET_COLUMN), key, order)
-    stage = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    _bucketed(merged, key, buckets).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(target))
+    target = target.rstrip("/")
+    table = newest_version(spark, target)
+    if table.number and table.buckets != buckets:
+        raise ValueError(f"{target} has {table.buckets} buckets, not {buckets}")
+    combined = batch
+    if table.parts:
+        touched = {r[0] for r in _bucketed(batch.select(key), key, buckets).select(BUCKET_COLUMN).distinct().collect()}
+        combined = read_version(spark, target, table, touched).select(*batch.columns).unionByName(batch)
+    written = write_part(spark, _bucketed(current_rows(combined, key, order), key, buckets), target)
+    publish(spark, target, TableVersion(table.number + 1, buckets, batch.schema, table.parts | written))
 
 
 def read_current(spark: SparkSession, target: str, columns: list[str] | None = None) -> DataFrame:
-    """Read an upserted table back without its bucket column."""
-    df = spark.read.parquet(target).drop(BUCKET_COLUMN)
+    """The rows of an upserted table as of its newest version."""
+    target = target.rstrip("/")
+    df = read_version(spark, target, newest_version(spark, target))
     return df.select(*columns) if columns else df

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from evenhand.plans import applications as ap
 from evenhand.sources import applications as apps
 from evenhand.sources.tables import APPLICATION_COLUMNS, read_table
+from evenhand.sources.versioned import newest_version, publish
 
 from .conftest import assert_same_result, data_dir, spark_rows
 
@@ -55,6 +56,46 @@ def test_upsert_in_any_batch_order_and_rerun(spark):
         assert got == expected
 
 
+@pytest.mark.parametrize("step", ["write_part", "publish"])
+def test_stopped_upsert_loses_nothing(spark, monkeypatch, step):
+    rows = read_table(spark, data_dir("odd"), "loan_applications")
+    first, second = rows.where("app_id % 2 = 0 or version = 1"), rows
+    target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "current")
+    apps.upsert_current(spark, first, target, buckets=8)
+    before = spark_rows(apps.read_current(spark, target))
+    original = getattr(apps, step)
+
+    def stop(*args):
+        if step == "write_part":
+            original(*args)  # the part is complete, but no version names it
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(apps, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            apps.upsert_current(spark, second, target, buckets=8)
+    assert spark_rows(apps.read_current(spark, target)) == before == spark_rows(apps.current_applications(first))
+    apps.upsert_current(spark, second, target, buckets=8)
+    assert spark_rows(apps.read_current(spark, target)) == spark_rows(apps.current_applications(rows))
+
+
+def test_upsert_of_empty_and_small_batches(spark):
+    rows = read_table(spark, data_dir("odd"), "loan_applications")
+    target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "current")
+    apps.upsert_current(spark, rows.limit(0), target, buckets=8)
+    assert apps.read_current(spark, target).count() == 0
+    apps.upsert_current(spark, rows, target, buckets=8)
+    table = newest_version(spark, target)
+    one = rows.where(F.col("app_id") == rows.agg(F.min("app_id")).first()[0])
+    apps.upsert_current(spark, one, target, buckets=8)
+    later = newest_version(spark, target)
+    assert sum(later.parts[b] != table.parts[b] for b in later.parts) == 1  # only the touched bucket is written anew
+    with pytest.raises(ValueError):
+        apps.upsert_current(spark, rows, target, buckets=4)
+    with pytest.raises(RuntimeError):
+        publish(spark, target, later)
+
+
 def test_split_quotas_and_determinism(spark):
     base = data_dir("sf0.01")
     a = ap.train_test_split(spark, base)

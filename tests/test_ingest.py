@@ -69,6 +69,27 @@ def test_stream_survives_restart_and_keeps_late_rows(spark):
     assert got == expected
 
 
+def test_stopped_stream_job_continues_on_its_own_table(spark, monkeypatch):
+    base = os.path.join(tempfile.mkdtemp(prefix="feed-"), "data")
+    rows = read_table(spark, data_dir("odd"), "decisions").repartition(4, "ingested_at")
+    rows.write.parquet(f"{base}/decisions.parquet")
+
+    def stop_early(session, source, target, checkpoint, schema):
+        query = ingest_decisions(session, source, target, checkpoint, schema, max_files_per_trigger=1, wait=False)
+        while not query.recentProgress and query.isActive:
+            query.awaitTermination(0.05)
+        query.stop()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ig, "ingest_decisions", stop_early)
+        with pytest.raises(KeyboardInterrupt):
+            ig.decisions_stream_dedup(spark, base)
+    expected = spark_rows(rows.distinct())
+    assert spark_rows(ig.decisions_stream_dedup(spark, base)) == expected
+    assert spark_rows(ig.decisions_stream_dedup(spark, base)) == expected  # nothing new
+
+
 def test_decisions_stream_job_matches_sql(spark):
     base = data_dir("sf0.001")
     assert_same_result(ig.decisions_stream_dedup(spark, base), base, ig.DECISIONS_STREAM_DEDUP_SQL)
