@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.strings import norm_code
+from ..operators import cutoffs as cut
 from ..operators import fairness as fair
 from ..operators import metrics as met
 from ..operators.asof import version_as_of
@@ -222,6 +223,14 @@ def decision_gap_sources(spark: SparkSession, base: str) -> DataFrame:
     return explained_gaps(seen, attributes, "status_sex", ["model_id"])
 
 
+def fair_cutoffs(spark: SparkSession, base: str) -> DataFrame:
+    """Per decision model, the approval cut-off that narrows the status/sex gap most without losing macro F1.
+
+    ``base_aod`` and ``base_f1_macro`` are those of a cut-off at 0.5.
+    """
+    return cut.fair_cutoffs(_audit(spark, base, "model_id", "label", "score", "status_sex"), ["model_id"], "status_sex")
+
+
 def _counts_by_model(spark: SparkSession, base: str) -> DataFrame:
     return met.confusion_counts(_audit(spark, base, "model_id", "label", "prediction"), ["model_id"])
 
@@ -528,6 +537,36 @@ SELECT model_id, month,
 FROM pr
 """
 
+FAIR_CUTOFFS_SQL = AUDIT_ROWS_CTE + """
+, scored AS (
+  SELECT model_id, score, status_sex, label FROM audit
+  WHERE score IS NOT NULL AND NOT isnan(score) AND status_sex IS NOT NULL),
+cutoffs AS (
+  SELECT model_id, score AS cutoff FROM scored
+  UNION SELECT model_id, 0.5 FROM scored),
+per_group AS (
+  SELECT model_id, cutoff, status_sex, count(*) AS n,
+         count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS q,
+         count(*) FILTER (WHERE label = 1 AND score >= cutoff) AS tp,
+         count(*) FILTER (WHERE label = 0 AND score >= cutoff) AS fp
+  FROM cutoffs JOIN scored USING (model_id) GROUP BY ALL),
+measured AS (
+  SELECT model_id, cutoff, sum(n)::BIGINT AS rows, sum(p) AS p, sum(q) AS q, sum(tp) AS tp, sum(fp) AS fp,
+         (max(CASE WHEN p > 0 THEN tp / p ELSE 0 END) - min(CASE WHEN p > 0 THEN tp / p ELSE 0 END)
+          + max(CASE WHEN q > 0 THEN fp / q ELSE 0 END) - min(CASE WHEN q > 0 THEN fp / q ELSE 0 END)) / 2 AS aod
+  FROM per_group GROUP BY ALL),
+rated AS (
+  SELECT model_id, cutoff, rows, aod,
+         (CASE WHEN tp > 0 THEN 2 * tp / (tp + fp + p) ELSE 0 END
+          + CASE WHEN q > fp THEN 2 * (q - fp) / (q - fp + p - tp + q) ELSE 0 END) / 2 AS f1_macro
+  FROM measured),
+base AS (SELECT model_id, aod AS base_aod, f1_macro AS base_f1_macro FROM rated WHERE cutoff = 0.5)
+SELECT model_id, rows, cutoff, aod, f1_macro, base_aod, base_f1_macro
+FROM rated JOIN base USING (model_id)
+WHERE round(f1_macro, 9) >= round(base_f1_macro, 9)
+QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY round(aod, 9), round(f1_macro, 9) DESC, cutoff DESC) = 1
+"""
+
 ROC_POINTS_SQL = AUDIT_ROWS_CTE + """
 , pts AS (
   SELECT model_id, score AS threshold,

@@ -29,6 +29,7 @@ CASES = [
     (da.hard_auc, da.HARD_AUC_SQL),
     (da.classification_report_by_model, da.CLASSIFICATION_REPORT_BY_MODEL_SQL),
     (da.macro_f1_by_model_month, da.MACRO_F1_BY_MODEL_MONTH_SQL),
+    (da.fair_cutoffs, da.FAIR_CUTOFFS_SQL),
     (da.roc_points, da.ROC_POINTS_SQL),
     (da.score_auc, da.SCORE_AUC_SQL),
     (da.score_histogram, da.SCORE_HISTOGRAM_SQL),
