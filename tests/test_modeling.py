@@ -54,6 +54,25 @@ def test_detectors_rank_planted_outliers_first(spark, detector):
     assert planted <= top
 
 
+def test_clustered_outliers_do_not_move_robust_covariance(spark):
+    rng = np.random.default_rng(5)
+    mix = np.array([[2.0, 0.0, 0.0], [0.5, 1.0, 0.0], [0.0, 0.3, 0.5]])
+    normal = rng.normal(size=(1400, 3)) @ mix
+    x = np.concatenate([normal, rng.normal(size=(600, 3)) * 0.1 + [6.0, -7.0, 5.0]])  # 30 percent in one tight cluster
+    rows = [(i, i % 2, [float(v) for v in row]) for i, row in enumerate(x)]
+    points = spark.createDataFrame(rows, "id long, fold int, x array<double>")
+    for by in ([], ["fold"]):
+        found = {r["id"]: r["anomaly_score"] for r in robust_covariance(points, "id", by).collect()}
+        scores = np.array([found[i] for i in range(len(x))])
+        off = normal - normal.mean(axis=0)
+        clean = np.einsum("ij,jk,ik->i", off, np.linalg.inv(np.cov(normal.T)), off)
+        assert scores[1400:].min() > scores[:1400].max()
+        assert np.median(scores[:1400] / clean) == pytest.approx(1.0, abs=0.15)
+    same = robust_covariance(points.withColumn("x", F.array(F.lit(1.0), F.lit(2.0))), "id")
+    assert same.where("anomaly_score != 0").count() == 0 and same.count() == 2000
+    assert robust_covariance(points.limit(0), "id").count() == 0
+
+
 def test_detectors_fit_one_model_per_group(spark):
     points, _ = planted_points(spark)
     grouped = points.withColumn("fold", (F.col("id") % 2).cast("int"))
