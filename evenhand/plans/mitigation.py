@@ -10,7 +10,7 @@ the same passes over the rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -61,10 +61,10 @@ def search_inputs(spark: SparkSession, base: str, dataset: str, group: str, show
     return cut_lineage(shape(train)), cut_lineage(shape(test)), group_col
 
 
-def load_candidates(spark: SparkSession, base: str, grid: str) -> list[dict]:
-    """The candidates of one grid (a small configuration table), in id order."""
-    rows = (read_table(spark, base, "candidates").where(F.col("grid_name") == grid)
-            .orderBy("candidate_id").collect())
+def load_candidates(spark: SparkSession, base: str, grid: str | None = None) -> list[dict]:
+    """The candidates of one grid or of all (a small configuration table), in id order."""
+    table = read_table(spark, base, "candidates")
+    rows = (table if grid is None else table.where(F.col("grid_name") == grid)).orderBy("candidate_id").collect()
     return [{"candidate_id": r["candidate_id"], "detector": r["detector"], "params": dict(r["params"] or {}),
              "contamination": r["contamination"], "side": r["side"]} for r in rows]
 
@@ -95,21 +95,40 @@ def initial_model(train: DataFrame, key: str, group_col: str):
     return weights, mit.privileged_values(preds, "group")
 
 
+def _distinct_candidates(cands: list[dict]) -> tuple[list[dict], Callable[[DataFrame], DataFrame]]:
+    """One candidate of those that remove the same rows, and a function that gives its results to all of them.
+
+    Grids overlap: the same detector, settings, share and side may stand in several under different ids.
+    """
+    same: dict[tuple, list[dict]] = {}
+    for c in cands:
+        same.setdefault((mit.flag_key(c), c["side"]), []).append(c)
+    firsts = [members[0] for members in same.values()]
+
+    def for_all(results: DataFrame) -> DataFrame:
+        ids = F.create_map(*[v for members in same.values() for v in (
+            F.lit(int(members[0]["candidate_id"])), F.array(*[F.lit(int(c["candidate_id"])) for c in members]))])
+        others = [c for c in results.columns if c != "candidate_id"]
+        return results.select(F.explode(ids[F.col("candidate_id")]).alias("candidate_id"), *others)
+
+    return firsts, for_all
+
+
 def fair_grid_search(spark: SparkSession, base: str, dataset: str = "credit", group: str | None = None,
-                     grid: str = "default", folds: int = DEFAULT_FOLDS) -> DataFrame:
-    """Cross-validated AOD, EOD, macro F1 and TPR/FPR gaps of every candidate of a grid, per fold."""
+                     grid: str | None = None, folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """Cross-validated AOD, EOD, macro F1 and TPR/FPR gaps per fold of every candidate, or of those of one grid."""
     info = md.DATASETS[dataset]
     group = group or info["group"]
     train, _, group_col = search_inputs(spark, base, dataset, group)
     _, privileged = initial_model(train, info["spec"].key, group_col)
-    cands = load_candidates(spark, base, grid)
-    return mit.fair_grid_search(train, info["spec"].key, group_col, cands, privileged, k=folds,
-                                candidate_ids=[c["candidate_id"] for c in cands])
+    cands, for_all = _distinct_candidates(load_candidates(spark, base, grid))
+    return for_all(mit.fair_grid_search(train, info["spec"].key, group_col, cands, privileged, k=folds,
+                                        candidate_ids=[c["candidate_id"] for c in cands]))
 
 
 def candidate_removals(spark: SparkSession, base: str, dataset: str = "credit", group: str | None = None,
-                       grid: str = "default", folds: int = DEFAULT_FOLDS) -> DataFrame:
-    """Rows each candidate of a grid removes per cross-validation fold, by side.
+                       grid: str | None = None, folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """Rows each candidate, of all grids or of one, removes per cross-validation fold, by side.
 
     Uses the same training rows, folds, privileged groups and detector scores
     as ``fair_grid_search``, so a reader can check that a candidate flags
@@ -119,9 +138,9 @@ def candidate_removals(spark: SparkSession, base: str, dataset: str = "credit",
     group = group or info["group"]
     train, _, group_col = search_inputs(spark, base, dataset, group)
     _, privileged = initial_model(train, info["spec"].key, group_col)
-    cands = load_candidates(spark, base, grid)
-    return mit.removal_report(train, info["spec"].key, group_col, cands, privileged, k=folds,
-                              candidate_ids=[c["candidate_id"] for c in cands])
+    cands, for_all = _distinct_candidates(load_candidates(spark, base, grid))
+    return for_all(mit.removal_report(train, info["spec"].key, group_col, cands, privileged, k=folds,
+                                      candidate_ids=[c["candidate_id"] for c in cands]))
 
 
 def detector_agreement(spark: SparkSession, base: str, dataset: str = "credit", grid: str = "default") -> DataFrame:
@@ -183,7 +202,7 @@ def _logged_searches(spark: SparkSession, base: str) -> tuple[DataFrame, DataFra
 
 
 def _all_candidates(spark: SparkSession, base: str) -> dict:
-    return {c["candidate_id"]: c for g in ("default", "default_priv", "wide") for c in load_candidates(spark, base, g)}
+    return {c["candidate_id"]: c for c in load_candidates(spark, base)}
 
 
 def _refit_on_datasets(spark: SparkSession, base: str, chosen: DataFrame) -> Iterator[tuple[str, DataFrame]]:

@@ -15,6 +15,7 @@ from evenhand.operators.anomaly.ocsvm import one_class_svm
 from evenhand.operators.anomaly.rcforest import random_cut_forest
 from evenhand.operators.anomaly.robust_cov import robust_covariance
 from evenhand.operators.prepare import Preparer, PrepSpec
+from evenhand.plans import mitigation as mg
 from evenhand.plans import modeling as md
 
 from .conftest import data_dir
@@ -246,3 +247,14 @@ def test_weighted_rows_count_as_often_as_they_stand_for(spark):
     b = {(r["m"], r["value"]) for r in mit.candidate_scores(expanded.withColumn("c", F.lit(0)), ["c"])
          .withColumnRenamed("metric", "m").collect()}
     assert a == b and len(a) == 5
+
+
+def test_candidates_that_remove_the_same_rows_share_one_result(spark):
+    def candidate(i, share, side):
+        return {"candidate_id": i, "detector": "lof", "params": {"n_neighbors": "10"}, "contamination": share, "side": side}
+
+    cands = [candidate(0, 0.1, "all"), candidate(1, 0.2, "all"), candidate(7, 0.1, "all"), candidate(8, 0.1, "privileged")]
+    firsts, for_all = mg._distinct_candidates(cands)
+    assert [c["candidate_id"] for c in firsts] == [0, 1, 8]
+    found = for_all(spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (8, "d")], "candidate_id int, value string")).collect()
+    assert sorted(map(tuple, found)) == [(0, "a"), (0, "b"), (1, "c"), (7, "a"), (7, "b"), (8, "d")]
