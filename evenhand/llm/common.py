@@ -49,6 +49,11 @@ def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name, which may hold dots or backticks."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def normal_text(text: Column) -> Column:
     """The text with each run of white space as one blank; null counts as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE_PATTERN, " ")

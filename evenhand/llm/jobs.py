@@ -89,6 +89,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def quality_model(docs: DataFrame, folder: str) -> AdditiveModel:
+    """The model that the folder's quality labels teach, but for the held-out ones."""
     labels = _table(docs.sparkSession, folder, "labels")
     return train_quality_model(docs, labels.where(~is_held_out(F.col("doc_id"))))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from evenhand.llm.common import slices
+from evenhand.llm.common import named, slices
 from evenhand.llm.host_reputation import url_host, url_path
 
 #: Elements whose text is never read.
@@ -217,7 +217,7 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Every page's other columns and its main ``text``.
+    """Every page's other columns and its main ``text``, which takes the place of a column of that name.
 
     Pages are dealt by ranges of host and path, so that pages with near URLs meet and a host with a third of
     all pages spreads over many tasks. Each page is compared with its nearest neighbour on the same host; a
@@ -226,8 +226,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     A null or empty page has an empty text. A null url belongs to the empty host. Repeated rows each get a
     text. An empty table gives an empty result.
     """
-    others = [c for c in pages.columns if c != html_col]
-    rows = pages.select(F.struct(*others).alias("row"), url_host(F.col(url_col)).alias("host"),
+    others = [c for c in pages.columns if c not in (html_col, "text")]
+    rows = pages.select(F.struct(*map(named, others)).alias("row"), url_host(F.col(url_col)).alias("host"),
                         url_path(F.col(url_col)).alias("path"), F.coalesce(F.col(html_col), F.lit("")).alias("html"),
                         F.col(id_col).alias("id"))
     near = rows.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id").drop("id")

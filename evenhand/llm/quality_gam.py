@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
-from evenhand.llm.common import slices
+from evenhand.llm.common import named, slices
 
 #: What a text is judged by. None of these depends on an id, a source or a language.
 FEATURES = ("log_bytes", "log_words", "word_bytes", "distinct_words", "top_word", "upper", "digits", "marks",
@@ -160,7 +160,7 @@ def _map_features(model: AdditiveModel | None, text_at: int):
 
 
 def _with_value(docs: DataFrame, row_cols: list[str], text_col: str, model: AdditiveModel | None) -> DataFrame:
-    rows = docs.select(F.struct(*row_cols).alias("row"))
+    rows = docs.select(F.struct(*map(named, row_cols)).alias("row"))
     kind = ArrayType(FloatType()) if model is None else DoubleType()
     return rows.mapInArrow(_map_features(model, row_cols.index(text_col)), StructType([rows.schema["row"]]).add("value", kind))
 
@@ -184,5 +184,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` as ``row`` with its ``score``, the probability of label 1. Null texts count as empty."""
+    """Every row of ``docs`` as ``row`` with its ``score``, the probability of label 1.
+
+    Null texts count as empty. Repeated rows each get the same score. Columns may have any names, ``score`` and
+    ``row`` among them. An empty table gives an empty result.
+    """
     return _with_value(docs, docs.columns, text_col, model).withColumnRenamed("value", "score")

@@ -15,7 +15,7 @@ from evenhand.llm import jobs
 from evenhand.llm.host_reputation import judge_urls
 from evenhand.llm.page_difference import extract_main_text, main_text, page_lines
 from evenhand.llm.quality_gam import score_quality, train_quality_model
-from evenhand.llm.rare_feature_digest import WINDOW, digests, likeness, window_entropy
+from evenhand.llm.rare_feature_digest import WINDOW, digests, fingerprints, likeness, window_entropy
 from evenhand.llm.retrieval_packing import pack_documents
 from evenhand.llm.source_mix import emit_copies, mix_sources
 
@@ -133,3 +133,23 @@ def test_names_around_the_article_are_no_frame(name):
 def test_related_teasers_stay_framed():
     page = "<div><p>The long text of the page</div><div class='related-posts'><article>Teaser</article></div>"
     assert main_text(page_lines(page), None) == "The long text of the page"
+
+
+def test_any_column_names_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some text", "a", 0.5), (1, "some text", "a", 0.5)], "doc_id long, text string, `a.b` string, score double")
+    untrained = train_quality_model(docs, docs.select("doc_id", F.lit(None).cast("int").alias("quality")))
+    kept = score_quality(docs, untrained).where("score >= 0.5").select("row.*")
+    assert kept.columns == docs.columns and kept.collect() == docs.collect()
+    pages = spark.createDataFrame([(1, "http://h/a", "<p>new", "old", "x")], "page_id long, url string, html string, text string, `a.b` string")
+    found = extract_main_text(pages)
+    assert found.columns == ["page_id", "url", "a.b", "text"] and found.first()["text"] == "new"
+
+
+def test_empty_tables_give_empty_results(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    outcomes = spark.createDataFrame([], "host string, good int")
+    untrained = train_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    for result in (score_quality(docs, untrained), fingerprints(docs, "doc_id", ["text"]), extract_main_text(pages),
+                   judge_urls(pages, outcomes, jobs.SITE_RULES), pack_documents(docs, jobs.tokenizer_file())):
+        assert result.count() == 0
