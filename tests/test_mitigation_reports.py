@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from evenhand.plans import mitigation as mg
+from evenhand.session import cut_lineage
 
 from .conftest import data_dir
 
@@ -19,7 +20,10 @@ def two_candidates(monkeypatch):
     monkeypatch.setattr(mg, "load_candidates", grid)
 
 
-def test_model_comparison_has_every_metric(spark, two_candidates):
+def test_credit_reports_have_every_metric(spark, two_candidates, monkeypatch):
+    report = cut_lineage(mg.mitigate_credit_applications(spark, data_dir("sf0.001")))
+    assert report.select("cv_best_candidate").first()[0] in (3, 8)
+    monkeypatch.setattr(mg, "mitigation_report", lambda *_: report)
     rows = mg.model_comparison(spark, data_dir("sf0.001")).collect()
     assert sorted(r["metric"] for r in rows) == sorted(mg.METRICS)
     assert len({r["attribute"] for r in rows}) == 1
