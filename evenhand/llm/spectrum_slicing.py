@@ -87,7 +87,7 @@ def leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
                     break
                 vector = closer(vector, value, found)
             value = vector @ matrix @ vector
-            if low[k] - least <= value <= high[k] + least or high[k] - low[k] <= least:
+            if low[k] - least / 2 <= value <= high[k] + least / 2 or high[k] - low[k] <= least:
                 break
             halve(np.array([k]))
         values[k], vectors[:, k] = value, vector
