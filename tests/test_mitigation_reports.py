@@ -27,3 +27,9 @@ def test_credit_reports_have_every_metric(spark, two_candidates, monkeypatch):
     rows = mg.model_comparison(spark, data_dir("sf0.001")).collect()
     assert sorted(r["metric"] for r in rows) == sorted(mg.METRICS)
     assert len({r["attribute"] for r in rows}) == 1
+
+
+def test_bank_report_has_every_metric(spark, two_candidates):
+    rows = mg.mitigate_bank_contacts(spark, data_dir("sf0.001")).collect()
+    assert sorted(r["metric"] for r in rows) == sorted(mg.METRICS)
+    assert {r["attribute"] for r in rows} <= {"age", "marital"}
