@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from evenhand.operators.anomaly import lof as lof_module
 from evenhand.operators.anomaly.lof import local_outlier_factor
 from evenhand.operators.quantiles import interpolated_quantile, kth_smallest
 from evenhand.plans import marketing as mk
@@ -122,6 +123,32 @@ def test_exact_quantile_matches_numpy(spark):
     assert interpolated_quantile(df, "v", 0.95) == pytest.approx(np.quantile(arr, 0.95), abs=1e-12)
 
 
+@pytest.mark.parametrize("features", [3, 12])
+def test_lof_exact_across_many_boxes_and_groups(spark, monkeypatch, features):
+    """Clustered points with ties and copies; boxes and tasks are made small, so most neighbours lie in other boxes."""
+    for name, size in (("BOX_LOCATIONS", 40), ("WIDE_BOX_LOCATIONS", 60), ("COPIES", 25)):
+        monkeypatch.setattr(lof_module, name, size)
+    rng = np.random.default_rng(8)
+    x = np.round(rng.standard_normal((600, features)) * rng.choice([0.1, 1, 5], (600, 1)), 1)
+    x[100:130] = x[0]
+    rows = [(i, i % 2, v.tolist()) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "id long, part int, x array<double>")
+    got = {r["id"]: r for r in local_outlier_factor(df, "id", "x", k=6, by=["part"]).collect()}
+    assert len(got) == 600
+    for part in (0, 1):
+        ids = np.arange(part, 600, 2)
+        expected = brute_force_kdist_lrd_lof(ids, x[ids], 6)
+        for j, i in enumerate(ids):
+            assert [got[i][c] for c in ("kdist", "lrd", "lof")] == pytest.approx([v[j] for v in expected], rel=1e-9, abs=1e-12)
+
+
+def test_boxes_stay_small_where_points_crowd():
+    rng = np.random.default_rng(2)
+    crowded = np.vstack([rng.standard_normal((4000, 5)) * 1e-3, rng.standard_normal((100, 5)) * 50])
+    held = np.bincount(lof_module.fit_cuts(crowded, 64).boxes(crowded))
+    assert held.sum() == 4100 and held.max() <= 64
+
+
 def test_lof_flag_cut_on_small_scores(spark):
     df = spark.createDataFrame([(float(v),) for v in range(1, 11)], "v double")
     assert interpolated_quantile(df, "v", 0.65) == pytest.approx(6.85)
