@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from evenhand.operators import boosting
 from evenhand.operators.boosting import STEPS, Forest, Layout, Settings, Tree, auc_of_counts, fit_boosted_many
 
 
@@ -34,6 +35,16 @@ def test_both_plans_grow_the_same_trees(rows):
         assert a.value == pytest.approx(b.value, abs=1e-9)
 
 
+def test_rows_are_dealt_out_in_small_blocks(rows, monkeypatch):
+    settings = Settings(rounds=2, depth=3)
+    whole = fit_boosted_many(rows, "id", 3, other_folds, settings, ["fold"])
+    monkeypatch.setattr(boosting, "BLOCK_BYTES", 2000)
+    blocks = boosting._blocks(rows.withColumn("_id", F.col("id")), boosting.fit_layout(rows, 5), 3, other_folds, None).select("rows").collect()
+    assert sum(b["rows"] for b in blocks) == 600 and max(b["rows"] for b in blocks) <= 2000 // (5 + 9 + 27)
+    for a, b in zip(whole, fit_boosted_many(rows, "id", 3, other_folds, settings, ["fold"], shared_bytes=0)):
+        assert a.threshold.tolist() == b.threshold.tolist()
+
+
 def test_unseen_rows_are_predicted(rows):
     forests = fit_boosted_many(rows, "id", 3, other_folds, Settings(), ["fold"])
     pdf = rows.toPandas()
