@@ -80,7 +80,7 @@ def brute_force_kdist_lrd_lof(ids, x, k):
 
 def test_lof_exact_for_sparse_tails_and_far_points(spark):
     # Dense clusters with long tails, a far pair and lone far points: many points
-    # fail the first box check and go through the widening ball rounds.
+    # have a k-th neighbour far away.
     rng = np.random.default_rng(11)
     parts = [rng.normal(0, 1, size=(1800, 4)), rng.normal(6, 0.3, size=(600, 4)),
              rng.standard_cauchy(size=(150, 4)),
@@ -99,7 +99,7 @@ def test_lof_exact_for_sparse_tails_and_far_points(spark):
 
 
 def test_lof_exact_on_correlated_features(spark):
-    # Features that move together: the grid is cut along their principal axes.
+    # Features that move together fill space along a line.
     rng = np.random.default_rng(17)
     t = rng.normal(size=2000)
     x = np.column_stack([t, 2 * t + rng.normal(scale=0.05, size=2000), -t + rng.normal(scale=0.05, size=2000),
