@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import cache, lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from evenhand.llm.common import slices
 REMEMBERED_WORDS = 100_000
 
 
-#: Letters of western European languages, then ASCII marks but the apostrophe, which may start a piece of letters.
-_LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Letters of western European languages, then ASCII marks but the apostrophe, which may start a piece of letters;
+#: or any other word.
+_LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)(?![^ ])|([^ ]+)")
 
 
 class WordTokens(dict):
@@ -33,36 +35,58 @@ class WordTokens(dict):
     of its blank-led parts. Two blanks in a row are the exception: such a text is encoded whole.
 
     A new word of plain letters is one piece for either kind, and goes straight to the merges. ``fast`` says
-    whether that holds for this tokenizer, by trying it.
+    whether that holds for this tokenizer, by trying it. A text's new words are learned together, which costs
+    half of what they cost one by one.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merge = self.tokenizer.model.tokenize
         self.drops_blanks = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.lowers = self.plain("AÉ") == self.plain("aé")
         self.lead = "" if self.drops_blanks else " "
         self.bytes_as_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.older: dict[str | bytes, bytes] = {}
         self.marks = lru_cache(10_000)(self.plain)
-        self.fast = all(self.letters(word) + self.plain(marks) == self.plain(self.lead + word + marks)
+        self.fast = all(self.letters([word])[0] + self.plain(marks) == self.plain(self.lead + word + marks)
                         for word, marks in (("Word", ""), ("éÀß", "),"), ("tHen", "_#"), ("ofthemselves", '"')))
 
-    def __missing__(self, word: str | bytes) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            text = word.decode("utf-8") if self.drops_blanks else word
-            match = _LETTERS.fullmatch(text) if self.fast else None
-            ids = self.letters(match[1]) + (self.marks(match[2]) if match[2] else b"") if match else self.plain(self.lead + text)
+    def learn(self, words: Collection[str | bytes]) -> None:
+        """Remember the ids of these words, which hold no blanks."""
         if len(self) >= REMEMBERED_WORDS:
             self.older = dict(self)
             self.clear()
-        self[word] = ids
-        return ids
-
-    def letters(self, word: str) -> bytes:
-        piece = self.lead + (word.lower() if self.lowers else word)
-        named = piece.replace(" ", "Ġ") if word.isascii() else self.bytes_as_letters(piece)[0][0]
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(named)]).tobytes()
+        new = []
+        for word in [word for word in set(words) if word not in self]:
+            ids = self.older.get(word)
+            if ids is None:
+                new.append(word)
+            else:
+                self[word] = ids
+        if not new:
+            return
+        text = b" ".join(new).decode("utf-8") if self.drops_blanks else " ".join(new)
+        if not self.fast:
+            self.update(zip(new, [self.plain(self.lead + word) for word in text.split(" ")], strict=True))
+            return
+        found = _LETTERS.findall(text)
+        merged = iter(self.letters([letters for letters, _, _ in found if letters]))
+        for word, (letters, marks, other) in zip(new, found, strict=True):
+            if letters:
+                self[word] = next(merged) + self.marks(marks) if marks else next(merged)
+            else:
+                self[word] = self.plain(self.lead + other)
+
+    def letters(self, words: list[str]) -> list[bytes]:
+        """The ids of each of these words of plain letters."""
+        if not words:
+            return []
+        text = " ".join(words)
+        named = self.bytes_as_letters(text.lower() if self.lowers else text)[0][0].split("Ġ")
+        tokens = list(map(self.merge, named if self.drops_blanks else ["Ġ" + word for word in named]))
+        ids = array("I", [t.id for word in tokens for t in word]).tobytes()
+        ends = [4 * end for end in accumulate(map(len, tokens))]
+        return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
     def plain(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -70,11 +94,14 @@ class WordTokens(dict):
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         if self.drops_blanks:
-            return b"".join(map(self.__getitem__, text.encode("utf-8").split()))
-        first, *rest = text.split(" ")
-        if "" in rest:
-            return self.plain(text)
-        return self.plain(first) + b"".join(map(self.__getitem__, rest))
+            first, words = b"", text.encode("utf-8").split()
+        else:
+            start, *words = text.split(" ")
+            if "" in words:
+                return self.plain(text)
+            first = self.plain(start)
+        self.learn(words)
+        return first + b"".join(map(self.__getitem__, words))
 
 
 @cache
