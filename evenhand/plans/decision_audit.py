@@ -293,13 +293,16 @@ def approx_contamination_cut(spark: SparkSession, base: str, contamination: floa
     ``percentile_approx`` keeps a bounded sketch per model, so this works where
     exact quantiles would hold every distinct score; its rank error is at most
     n / accuracy. The flagged count is exact for the returned cut.
+
+    The cuts, one row per model, are sent to the decisions: dealt by model, all
+    decisions of one would meet in a single task.
     """
     scored = distinct_decisions(read_table(spark, base, "decisions", ["decision_id", "model_id", "score"])) \
         .where(F.col("score").isNotNull())
     cuts = scored.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("score", 1.0 - contamination, accuracy).alias("cut"))
-    flagged = scored.join(cuts.select("model_id", "cut"), "model_id").groupBy("model_id").agg(
+    flagged = scored.join(F.broadcast(cuts.select("model_id", "cut")), "model_id").groupBy("model_id").agg(
         F.count_if(F.col("score") > F.col("cut")).alias("flagged"))
     return cuts.join(flagged, "model_id", "left").select(
         "model_id", "n", "cut", F.coalesce("flagged", F.lit(0)).cast("long").alias("flagged"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from evenhand.plans import decision_audit as da
 
@@ -68,3 +69,21 @@ def test_approx_contamination_cut_rank_error(spark):
         at_or_below = sum(1 for v in scores if v <= r["cut"])
         assert below - 0.001 * n <= target + 1 and at_or_below + 0.001 * n >= target
         assert r["flagged"] == sum(1 for v in scores if v > r["cut"])
+
+
+def test_approx_cut_leaves_decisions_where_they_are(spark, tmp_path, capsys):
+    """Invented decisions: dealing them by model would put nearly all of them into one task."""
+    spark.range(4000).select(F.col("id").alias("decision_id"), F.when(F.col("id") < 3900, "a").otherwise("b").alias("model_id"),
+                             (F.col("id") / 4000).alias("score")).write.parquet(str(tmp_path / "decisions.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cuts = da.approx_contamination_cut(spark, str(tmp_path))
+        cuts.explain()
+        plan = capsys.readouterr().out
+        got = {r["model_id"]: r for r in cuts.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastHashJoin") == 1
+    assert {m: r["n"] for m, r in got.items()} == {"a": 3900, "b": 100}
+    assert {m: r["flagged"] for m, r in got.items()} == {"a": pytest.approx(0.35 * 3900, abs=4), "b": pytest.approx(35, abs=1)}
