@@ -18,14 +18,17 @@ SIMILARITY = 0.8
 #: share a third of all their shingles and agree on one sketch in nine: sixty-four miss them once in two thousand times.
 SKETCHES = 64
 SAMPLED = 2
-#: Samples of what a text has beyond another one.
-REST_SAMPLES = 24
-#: A bucket whose rows have more partners of other classes than this, on average, is dealt out anew before pairing.
+#: Where a bucket's rows have more partners of other classes than this, on average, they are compared in blocks.
 PARTNERS = 20
-#: Words that stand so often in a text keep their row of the alignment matrix.
-FREQUENT = 32
+#: Words that stand so often in a text keep their row of the alignment matrix; in a short text all words do.
+FREQUENT, SHORT = 32, 5_000
 #: About how many rows of one bucket are compared with as many others in one task.
 BLOCK = 500
+#: The same for texts compared in blocks, and about how many words such a block holds at most.
+GROUP_BLOCK, GROUP_WORDS = 1_000, 4_000_000
+#: Words are counted in so many cells, each up to so many times, to bound what two texts have in common.
+CELLS, COUNTED = 2_048, 4
+MOST_TASKS = 1_000
 
 _MULTIPLIERS = np.random.default_rng(2024).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -69,37 +72,60 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
+class WordPlaces:
+    """Where each word of a text stands, found once for all texts it is aligned with."""
+
+    def __init__(self, words: np.ndarray):
+        self.size = len(words)
+        self.words, of_word, self.often = np.unique(words, return_inverse=True, return_counts=True)
+        self.order, self.ends = np.argsort(of_word, kind="stable"), np.cumsum(self.often)
+        self.number: dict[int, int] = {}
+        self.masks: dict[int, int] = {}
+
+    def common(self, other: np.ndarray) -> int:
+        """How many words both texts have, in whatever order."""
+        words, often = np.unique(other, return_counts=True)
+        if not len(words) or not self.size:
+            return 0
+        at = np.minimum(np.searchsorted(words, self.words), len(words) - 1)
+        return int(np.minimum(self.often, np.where(words[at] == self.words, often[at], 0)).sum())
+
+    def mask(self, word: int) -> int:
+        """One bit per place of the word; those of the rarer words of a long text are made when needed."""
+        found = self.masks.get(word)
+        if found is None:
+            if not self.number:
+                self.number = {w: k for k, w in enumerate(self.words.tolist())}
+            k = self.number.get(word)
+            places = [] if k is None else self.order[self.ends[k] - self.often[k]:self.ends[k]].tolist()
+            found = sum(1 << i for i in places)
+            if self.size <= SHORT or len(places) >= FREQUENT:
+                self.masks[word] = found
+        return found
+
+
+def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY, places: WordPlaces | None = None) -> float:
     """Aligned words over the longer text's words, for a banded alignment; 0 for texts that cannot reach ``least``.
 
     Neither their lengths nor the words they have in common, in whatever order, may rule it out. Texts that agree
     on a share of ``least`` never shift by more than the rest of the longer one, so the band loses nothing that
-    could pass. One integer holds a whole row of the alignment matrix, a bit per word; those of the rarer words
-    are made when needed, so memory does not grow with the square of the length.
+    could pass. One integer holds a whole row of the alignment matrix, a bit per word, so memory does not grow
+    with the square of the length. ``places`` are those of ``a``, if they are known.
     """
     longest = max(len(a), len(b))
     if not longest or min(len(a), len(b)) < least * longest:
         return float(not longest)
-    words, of_word, often = np.unique(a, return_inverse=True, return_counts=True)
-    other, other_often = np.unique(b, return_counts=True)
-    at = np.minimum(np.searchsorted(other, words), len(other) - 1)
-    if np.minimum(often, np.where(other[at] == words, other_often[at], 0)).sum() < least * longest:
+    places = places or WordPlaces(a)
+    if places.common(b) < least * longest:
         return 0.0
     band = int((1 - least) * longest) + 1
-    places = dict(zip(words.tolist(), np.split(np.argsort(of_word, kind="stable"), np.cumsum(often)[:-1]), strict=True))
-    masks: dict[int, int] = {}
     everything, row = (1 << len(a)) - 1, (1 << len(a)) - 1
     window = (1 << (2 * band + 1)) - 1
     for j, word in enumerate(b.tolist()):
-        if word not in places:
-            continue
-        hits = masks.get(word)
-        if hits is None:
-            hits = sum(1 << i for i in places[word].tolist())
-            if len(places[word]) >= FREQUENT:
-                masks[word] = hits
-        hits &= row & (window << (j - band) if j >= band else window >> (band - j))
-        row = ((row + hits) | (row - hits)) & everything
+        hits = places.mask(word)
+        if hits:
+            hits &= row & (window << (j - band) if j >= band else window >> (band - j))
+            row = ((row + hits) | (row - hits)) & everything
     return (len(a) - row.bit_count()) / longest
 
 
@@ -130,17 +156,51 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["a", "b", "similarity"])
 
 
-def _rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        samples = []
-        for x, y in zip(batch.column("a_words"), batch.column("b_words"), strict=True):
-            own, other = (labelled_shingles(np.frombuffer(w.as_py(), "<u4").astype(np.uint64)) for w in (x, y))
-            left = own[~np.isin(own, other)]
-            hashes = left * _MULTIPLIERS[:REST_SAMPLES, None]
-            chosen = left[(hashes ^ (hashes >> np.uint64(31))).argmin(axis=1)] if len(left) else left
-            samples.append(chosen.view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(samples, pa.list_(pa.int64()))],
-                                         names=["a", "b", "samples"])
+def common_bound(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose products bound from above how many words two texts have in common.
+
+    Words are counted in ``CELLS`` cells. Two texts have at most the smaller count of each cell in common. As a sum
+    over levels it is a product of zeros and ones; what exceeds the last level is bounded as a whole (second matrix).
+    """
+    counts = np.zeros((len(texts), CELLS), np.int32)
+    for row, words in zip(counts, texts, strict=True):
+        row += np.bincount((words * np.uint32(0x9E3779B1) >> np.uint32(21)).astype(np.int64), minlength=CELLS)
+    levels = np.concatenate([counts > k for k in range(COUNTED)], axis=1).astype(np.float32)
+    return levels, np.maximum(counts - COUNTED, 0).sum(axis=1)
+
+
+def block_links(texts: list[np.ndarray], classes: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of near duplicates, one of ``low`` and one of ``high``, that join all classes which such pairs join.
+
+    Every pair of different classes is aligned unless its lengths or its words in common rule it out. Once two
+    texts are of one class, over others too, they need no link of their own.
+    """
+    classes, sizes = classes.copy(), np.array([len(t) for t in texts])
+    levels, above = common_bound(texts)
+    common = levels[low] @ levels[high].T + np.minimum(above[low][:, None], above[high])
+    longest = np.maximum(sizes[low][:, None], sizes[high])
+    possible = np.minimum(common, np.minimum(sizes[low][:, None], sizes[high])) >= SIMILARITY * longest
+    links, done = [], np.zeros(len(texts), bool)
+    for a, bound, likely in zip(low, common, possible, strict=True):
+        done[a] = True
+        chosen = np.flatnonzero(likely & ~done[high] & (classes[high] != classes[a]))
+        others = high[chosen[np.argsort(-bound[chosen])]]
+        places = WordPlaces(texts[a]) if len(others) else None
+        while len(others):
+            b, others = others[0], others[1:]
+            if aligned_share(texts[a], texts[b], places=places) >= SIMILARITY:
+                links.append((a, b))
+                classes[classes == classes[b]] = classes[a]
+                others = others[classes[others] != classes[a]]
+    return links
+
+
+def _block_links(rows: pa.Table) -> pa.Table:
+    ids, block = rows["id"].combine_chunks(), rows["block"].to_numpy()
+    texts = [np.frombuffer(w.as_py(), "<u4") for w in rows["words"]]
+    classes = rows["class"].combine_chunks().dictionary_encode().indices.to_numpy()
+    links = block_links(texts, classes, *(np.flatnonzero(block == rows[end][0].as_py()) for end in ("low", "high")))
+    return pa.table({name: ids.take(pa.array([link[k] for link in links], pa.int64())) for k, name in enumerate("ab")})
 
 
 def _with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -155,12 +215,6 @@ def align_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return _with_words(pairs, words).mapInArrow(_aligned, f"a {kind}, b {kind}, similarity double")
 
 
-def sample_rest(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``samples`` of the shingles that ``a`` has and ``b`` has not, for each pair of ids in ``words``."""
-    kind = words.schema["id"].dataType.simpleString()
-    return _with_words(pairs, words).mapInArrow(_rest, f"a {kind}, b {kind}, samples array<long>")
-
-
 def connected(links: DataFrame) -> DataFrame:
     """``id`` and ``class`` of every id in the links (``a``, ``b``); ids linked over any number of links share one.
 
@@ -194,9 +248,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     3. In each bucket of equal sketches the smallest id is compared with all others. A group of many near copies
        is one class after that, each row compared once. A bucket whose rows are all of one class is settled.
     4. In the others, rows of different classes are compared. Where they are many, they mostly have one common
-       passage and nothing else, and comparing them all would grow with the square of their number. So the rows
-       of such a bucket are dealt to new buckets by samples of what they have beyond its smallest id's text,
-       which holds the passage too, and go back to step 3. That takes a turn per passage, however many texts share it.
+       passage and nothing else. A bound on the words that two texts have in common, one matrix product for many
+       pairs, then tells which of them must be aligned. No pair that shares a bucket is left out.
     5. Links join into classes.
 
     A null or blank text is like no other text but the same. A row with a null id is a class of its own. Rows
@@ -219,25 +272,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words = stored(sketched.select("id", "words").join(members.select("id").distinct(), "id")
                    .dropDuplicates(["id"]), "bucket_words")
 
-    links = None
-    while not members.isEmpty():
-        leaders = stored(members.groupBy("bucket").agg(F.min(F.struct("id", "n_words")).alias("leader")), "bucket_leaders")
-        led = members.join(leaders, "bucket").where("id > leader.id").select(
-            "n_words", F.col("id").alias("a"), F.col("leader.id").alias("b"), F.col("leader.n_words").alias("b_words"))
-        found = _near(led.where(_similar_length()), words)
-        classes = connected(found if links is None else links.union(found))
-        members = _unsettled(members, classes)
-        full = stored(_full_buckets(members), "full_buckets")
-        found = _compare_classes(members.join(full, "bucket", "left_anti"), words)
-        links = classes.where("id != class").select(F.col("id").alias("a"), F.col("class").alias("b")).union(found)
-        again = members.join(full, "bucket").join(leaders, "bucket").where("id > leader.id").select(
-            F.col("id").alias("a"), F.col("leader.id").alias("b"), "n_words")
-        rest = sample_rest(again.select("a", "b").distinct(), words).select(F.col("a").alias("id"), "b", F.posexplode("samples").alias("turn", "sample"))
-        sizes = again.select(F.col("a").alias("id"), "n_words").distinct()
-        members = _crowded(rest.select(F.xxhash64("b", "turn", "sample").alias("bucket"), "id").join(sizes, "id"))
-    if links is None:
+    if members.isEmpty():
         return named.select(F.col("id").alias(id_col), F.col("text_id").alias("class_id"),
                             F.col("id").eqNullSafe(F.col("text_id")).alias("kept"))
+    leaders = stored(members.groupBy("bucket").agg(F.min(F.struct("id", "n_words")).alias("leader")), "bucket_leaders")
+    led = members.join(leaders, "bucket").where("id > leader.id").select(
+        "n_words", F.col("id").alias("a"), F.col("leader.id").alias("b"), F.col("leader.n_words").alias("b_words"))
+    classes = connected(_near(led.where(_similar_length()), words))
+    members = _unsettled(members, classes)
+    full = stored(_full_buckets(members), "full_buckets")
+    links = (classes.where("id != class").select(F.col("id").alias("a"), F.col("class").alias("b"))
+             .union(_compare_classes(members.join(full, "bucket", "left_anti"), words))
+             .union(_compare_groups(members.join(full, "bucket").drop("bucket").distinct(), words)))
     classes = stored(connected(links).withColumnRenamed("id", "text_id"), "text_classes")
     class_id = F.coalesce("class", "text_id")
     return named.join(classes, "text_id", "left").select(
@@ -269,10 +315,14 @@ def _unsettled(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _full_buckets(rows: DataFrame) -> DataFrame:
-    """Buckets with more than ``PARTNERS`` pairs of different classes for each of their rows."""
-    sizes = rows.groupBy("bucket", "class").agg(F.count(F.lit(1)).cast("double").alias("n")).groupBy("bucket").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("same"))
-    return sizes.where((F.col("n") ** 2 - F.col("same")) / 2 > PARTNERS * F.col("n")).select("bucket")
+    """Buckets with more than ``PARTNERS`` pairs of different classes for each of their rows.
+
+    Their ``group`` is the class of their smallest id: texts with one passage in common fill many buckets, mostly
+    with the same smallest ids, and shall meet once.
+    """
+    sizes = rows.groupBy("bucket", "class").agg(F.count(F.lit(1)).cast("double").alias("n"), F.min("id").alias("id")).groupBy("bucket").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("same"), F.min(F.struct("id", "class")).alias("first"))
+    return sizes.where((F.col("n") ** 2 - F.col("same")) / 2 > PARTNERS * F.col("n")).select("bucket", F.col("first.class").alias("group"))
 
 
 def _compare_classes(rows: DataFrame, words: DataFrame) -> DataFrame:
@@ -291,6 +341,30 @@ def _compare_classes(rows: DataFrame, words: DataFrame) -> DataFrame:
     return _near(pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")), words)
 
 
+def _compare_groups(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Links between near duplicates of one group that join all its classes which belong together.
+
+    Every two rows (``group``, ``id``, ``n_words``, ``class``) of different classes meet in one task, each task
+    holding two blocks of a group. Rows of the largest class only meet those of others.
+    """
+    def blocks(n: Column, n_words: Column) -> Column:
+        return F.ceil(F.greatest(n / GROUP_BLOCK, n_words / GROUP_WORDS)).cast("int")
+
+    sizes = rows.groupBy("group", "class").agg(F.count(F.lit(1)).alias("n"), F.sum("n_words").alias("n_words"))
+    sizes = sizes.groupBy("group").agg(F.max(F.struct("n", "class", "n_words")).alias("main"), F.sum("n").alias("n"), F.sum("n_words").alias("n_words"))
+    sizes = stored(sizes.select("group", F.col("main.class").alias("main"), blocks(F.col("main.n"), F.col("main.n_words")).alias("many"),
+                                blocks(F.col("n") - F.col("main.n"), F.col("n_words") - F.col("main.n_words")).alias("few")), "group_sizes")
+    tasks = sizes.agg(F.sum(F.col("few") * (F.col("few") + 1) / 2 + F.col("few") * F.col("many"))).first()[0] or 0
+    of_main, place = F.col("class") == F.col("main"), F.xxhash64("id")
+    dealt = rows.join(sizes, "group").select(
+        "group", "id", "class", F.when(of_main, F.col("few") + F.pmod(place, "many")).otherwise(F.pmod(place, "few")).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.when(of_main, F.col("few")).otherwise(F.col("few") + F.col("many")) - 1)).alias("other"))
+    met = dealt.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "class")
+    kind = rows.schema["id"].dataType.simpleString()
+    return stored(met.join(words, "id").repartition(int(min(2 * tasks + 1, MOST_TASKS)), "group", "low", "high")
+                  .groupBy("group", "low", "high").applyInArrow(_block_links, f"a {kind}, b {kind}"), "group_links")
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with the smallest id of their near-duplicate class, with their columns as they were."""
     dropped = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_id")).distinct()

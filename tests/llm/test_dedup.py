@@ -170,6 +170,22 @@ def test_a_common_passage_takes_no_more_turns(spark, monkeypatch, texts):
     assert len(turns) <= 4
 
 
+def test_texts_with_a_common_passage_lose_no_link(spark, monkeypatch):
+    """72 of 100 words are the same in all texts. Every tenth text has a partner with ten more of them, no two side by side."""
+    monkeypatch.setattr(order_minhash, "GROUP_BLOCK", 40)
+    rng = random.Random(12)
+    passage, rows, expected = words(rng, 72), [], {}
+    for k in range(150):
+        own = [f"own{rng.randrange(10**9)}" for _ in range(28)]
+        expected[len(rows)] = len(rows)
+        rows.append((len(rows), " ".join(passage + own)))
+        if k % 10 == 5:
+            expected[len(rows)] = len(rows) - 1
+            rows.append((len(rows), " ".join(passage + [w if at % 3 == 0 else f"own{rng.randrange(10**9)}" for at, w in enumerate(own)])))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == expected
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
