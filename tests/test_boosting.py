@@ -89,6 +89,19 @@ def test_a_first_split_gains_most():
     assert tree.cell.tolist() == [1, -1, -1] and tree.value.tolist() == [0, 1.5, -3]
 
 
+def test_features_with_few_bins_are_counted_together():
+    rng = np.random.default_rng(6)
+    layout = Layout([np.arange(63.0), *[np.zeros(1)] * 20, np.arange(4.0), np.zeros(0)])
+    cells = layout.cells(np.column_stack([rng.integers(0, 64, 500), rng.integers(0, 2, (500, 20)), rng.integers(0, 5, 500), np.ones(500)]))
+    node, g, h = rng.integers(0, 3, 500), rng.integers(-9, 9, 500), rng.integers(0, 9, 500)
+    bundles = boosting.Bundles(layout)
+    assert len(bundles.features) <= 5 and sorted(sum(bundles.features, [])) == list(range(23))
+    expected = np.zeros((2, 3, len(layout.feature)))
+    for values, total in zip((g, h), expected):
+        np.add.at(total, (node[:, None], cells), values[:, None])
+    assert np.array_equal(bundles.sums(bundles.codes(cells), node, 3, g, h), expected)
+
+
 def test_one_class_and_no_rows(rows):
     everyone = lambda pdf: np.ones((len(pdf), 1), bool)
     sure = fit_boosted_many(rows.where("label = 1"), "id", 1, everyone, Settings(rounds=3))[0]
