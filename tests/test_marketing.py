@@ -149,6 +149,18 @@ def test_boxes_stay_small_where_points_crowd():
     assert held.sum() == 4100 and held.max() <= 64
 
 
+def test_boxes_within_reach_are_found_by_branches():
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((4000, 3))
+    cuts = lof_module.fit_cuts(x, 20)
+    box = cuts.boxes(x)
+    low, high = (np.stack([end(x[box == b], axis=0) for b in range(box.max() + 1)]) for end in (np.min, np.max))
+    queries, reach = x[:100], np.append(rng.random(99), np.inf)
+    gap = np.maximum(np.maximum(low - queries[:, None], queries[:, None] - high), 0)
+    expected = np.argwhere(np.sqrt((gap ** 2).sum(axis=2)) <= reach[:, None])
+    assert sorted(zip(*cuts.within(queries, reach, *cuts.ends(low, high)))) == [tuple(e) for e in expected]
+
+
 def test_lof_flag_cut_on_small_scores(spark):
     df = spark.createDataFrame([(float(v),) for v in range(1, 11)], "v double")
     assert interpolated_quantile(df, "v", 0.65) == pytest.approx(6.85)
