@@ -99,7 +99,7 @@ def test_features_with_few_bins_are_counted_together():
     expected = np.zeros((2, 3, len(layout.feature)))
     for values, total in zip((g, h), expected):
         np.add.at(total, (node[:, None], cells), values[:, None])
-    assert np.array_equal(bundles.sums(bundles.codes(cells), node, 3, g, h), expected)
+    assert np.array_equal(bundles.sums(bundles.codes(layout.bins(cells)), node, 3, g, h), expected)
 
 
 def test_one_class_and_no_rows(rows):
